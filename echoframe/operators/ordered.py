@@ -9,6 +9,12 @@ window over ``(keys, segment)``; what crosses a segment boundary (row
 offsets, the last value seen, the first value ahead) travels through a
 small per-segment table, one row per (key, segment), whose own window runs
 over at most the number of partitions per key.
+
+The segmented rows are materialised once with a reliable ``checkpoint()``
+in the shared checkpoint folder: the in-segment pass and the carry table
+must see the same segment ids, which two independently sampled range
+exchanges would not guarantee, and the written copy also cuts lineage so
+a lost executor does not replay the whole upstream plan.
 """
 
 from __future__ import annotations
@@ -16,17 +22,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from echoframe.session import shuffle_partitions
+from echoframe.session import checkpoint_root, shuffle_partitions
 
 SEG = "_seg"
 
 
 def with_segments(df: DataFrame, keys: list[str], order: list[str],
                   partitions: int | None = None) -> DataFrame:
-    """Range partition on keys + order and tag each row with its segment id."""
-    n = partitions or shuffle_partitions(df.sparkSession)
+    """Range partition on keys + order, tag each row with its segment id, checkpoint."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or shuffle_partitions(spark)
     cols = [F.col(c) for c in keys + order]
-    return df.repartitionByRange(n, *cols).withColumn(SEG, F.spark_partition_id())
+    seg = df.repartitionByRange(n, *cols).withColumn(SEG, F.spark_partition_id())
+    return seg.checkpoint(eager=True)
 
 
 def _segment_window(keys: list[str]) -> Window:

@@ -26,17 +26,17 @@ def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def current_pings(pings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ping_id: the version with the greatest ``loaded_at``.
 
-    Repeated loads with equal ``loaded_at`` are identical copies, so taking
-    the maximum of ``struct(loaded_at, ...)`` picks one deterministic row.
-    The maximum is a hash aggregate with a map-side partial step: copies of
-    a hot ping collapse before the shuffle, and only the requested columns
-    travel.  NaN measurements become NULL.
+    Repeated loads with equal ``loaded_at`` are identical copies, so the
+    row picked by ``max_by(..., loaded_at)`` is fully determined.  The
+    aggregate has a map-side partial step: copies of a hot ping collapse
+    before the shuffle, and only the requested columns travel.  NaN
+    measurements become NULL.
     """
     wanted = [c for c in (columns or PING_COLUMNS) if c != "ping_id"]
     payload = ["loaded_at"] + [c for c in wanted if c != "loaded_at"]
     latest = (nan_to_null(pings.select("ping_id", *payload))
               .groupBy("ping_id")
-              .agg(F.max(F.struct(*payload)).alias("_v")))
+              .agg(F.max_by(F.struct(*payload), F.col("loaded_at")).alias("_v")))
     return latest.select("ping_id", *[F.col(f"_v.{c}").alias(c) for c in wanted])
 
 
