@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # GRS80 ellipsoid and SWEREF 99 TM grid parameters.
@@ -49,6 +49,63 @@ _CS = (224.0 * _E2 ** 3 + 889.0 * _E2 ** 4) / 120.0
 _DS = -(4279.0 * _E2 ** 4) / 1260.0
 
 
+def _stage(df: DataFrame, steps: list[dict[str, Column]], keep: dict[str, str]) -> DataFrame:
+    """Evaluate ``steps`` as successive projections, then keep the renamed outputs.
+
+    Each intermediate term is a column referenced several times later, so
+    the optimizer keeps one projection per step instead of copying the
+    trigonometric subtrees into every use.
+    """
+    temps = []
+    for step in steps:
+        df = df.withColumns(step)
+        temps += list(step)
+    df = df.withColumns({out: F.col(src) for out, src in keep.items()})
+    return df.drop(*[t for t in temps if t not in keep])
+
+
+def add_sweref(df: DataFrame, lat: str, lon: str, easting: str = "easting",
+               northing: str = "northing") -> DataFrame:
+    """Add SWEREF 99 TM easting/northing columns computed from lat/lon columns (staged)."""
+    phi, dlam, s = F.col("_tm_phi"), F.col("_tm_dlam"), F.col("_tm_s")
+    phic, xi, eta = F.col("_tm_phic"), F.col("_tm_xi"), F.col("_tm_eta")
+    north, east = xi, eta
+    for i, b in enumerate(_BETA, start=1):
+        north = north + _lit(b) * F.sin(_lit(2 * i) * xi) * F.cosh(_lit(2 * i) * eta)
+        east = east + _lit(b) * F.cos(_lit(2 * i) * xi) * F.sinh(_lit(2 * i) * eta)
+    k = _lit(SCALE * _AHAT)
+    steps = [
+        {"_tm_phi": F.radians(F.col(lat)),
+         "_tm_dlam": F.radians(F.col(lon)) - _lit(math.radians(LON0_DEG))},
+        {"_tm_s": F.sin(phi)},
+        {"_tm_phic": phi - s * F.cos(phi) * (_lit(_A) + s * s * (_lit(_B) + s * s * (_lit(_C) + s * s * _lit(_D))))},
+        {"_tm_xi": F.atan2(F.tan(phic), F.cos(dlam)), "_tm_eta": F.atanh(F.cos(phic) * F.sin(dlam))},
+        {"_tm_e": k * east + _lit(FALSE_EASTING), "_tm_n": k * north + _lit(FALSE_NORTHING)},
+    ]
+    return _stage(df, steps, {easting: "_tm_e", northing: "_tm_n"})
+
+
+def add_wgs84(df: DataFrame, easting: str, northing: str, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Add latitude/longitude columns computed from SWEREF 99 TM easting/northing (staged)."""
+    k = _lit(SCALE * _AHAT)
+    xi, eta = F.col("_ti_xi"), F.col("_ti_eta")
+    xi_p, eta_p = xi, eta
+    for i, d in enumerate(_DELTA, start=1):
+        xi_p = xi_p - _lit(d) * F.sin(_lit(2 * i) * xi) * F.cosh(_lit(2 * i) * eta)
+        eta_p = eta_p - _lit(d) * F.cos(_lit(2 * i) * xi) * F.sinh(_lit(2 * i) * eta)
+    xp, ep, phic, s = F.col("_ti_xp"), F.col("_ti_ep"), F.col("_ti_phic"), F.col("_ti_s")
+    steps = [
+        {"_ti_xi": (F.col(northing) - _lit(FALSE_NORTHING)) / k,
+         "_ti_eta": (F.col(easting) - _lit(FALSE_EASTING)) / k},
+        {"_ti_xp": xi_p, "_ti_ep": eta_p},
+        {"_ti_phic": F.asin(F.sin(xp) / F.cosh(ep)),
+         "_ti_lon": F.degrees(_lit(math.radians(LON0_DEG)) + F.atan2(F.sinh(ep), F.cos(xp)))},
+        {"_ti_s": F.sin(phic)},
+        {"_ti_lat": F.degrees(phic + s * F.cos(phic) * (_lit(_AS) + s * s * (_lit(_BS) + s * s * (_lit(_CS) + s * s * _lit(_DS)))))},
+    ]
+    return _stage(df, steps, {lat: "_ti_lat", lon: "_ti_lon"})
+
+
 def _lit(x: float) -> Column:
     return F.lit(float(x))
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoframe.functions.hexgrid import hex_id
-from echoframe.functions.projection import from_sweref, to_sweref
+from echoframe.functions.hexgrid import add_hex_id
+from echoframe.functions.projection import add_sweref, add_wgs84
 from echoframe.operators.asof import asof_join, fill_by_position, interpolate_join
 from echoframe.plans.common import with_current
 from echoframe.schema import MEASURES
@@ -156,10 +156,8 @@ def attach_positions(pings: DataFrame, track: DataFrame, time_col: str = "timest
     """Interpolated latitude/longitude, match flag, SWEREF 99 TM grid and WGS84 copies."""
     merged = interpolate_join(pings, track, ["platform"], time_col, "timestamp", id_col,
                               ["latitude", "longitude"])
-    east, north = to_sweref(F.col("latitude"), F.col("longitude"))
-    return merged.withColumns({
+    return add_sweref(merged, "latitude", "longitude").withColumns({
         "position_matched": F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
-        "easting": east, "northing": north,
         "longitude_wgs84": F.col("longitude"), "latitude_wgs84": F.col("latitude")})
 
 
@@ -194,25 +192,21 @@ def project_sweref(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     fixes = nan_to_null(read_table(spark, tables_dir, "fixes"))
     lat, lon = coordinate_in_range(F.col("lat"), F.col("lon"))
-    east, north = to_sweref(lat, lon)
-    return fixes.select("fix_id", "platform",
-                        F.when(lat.isNotNull() & lon.isNotNull(), east).alias("easting"),
-                        F.when(lat.isNotNull() & lon.isNotNull(), north).alias("northing"),
-                        F.col("lat").alias("latitude_wgs84"), F.col("lon").alias("longitude_wgs84"))
+    ranged = fixes.withColumns({"_vlat": F.when(lon.isNotNull(), lat), "_vlon": F.when(lat.isNotNull(), lon)})
+    return add_sweref(ranged, "_vlat", "_vlon").select(
+        "fix_id", "platform", "easting", "northing",
+        F.col("lat").alias("latitude_wgs84"), F.col("lon").alias("longitude_wgs84"))
 
 
 def inverse_project_sweref(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round trip of valid fixes: grid coordinates and the latitude/longitude recovered from them."""
     use_utc(spark)
     fixes = valid_fixes(read_table(spark, tables_dir, "fixes"))
-    east, north = to_sweref(F.col("lat"), F.col("lon"))
-    grid = fixes.select("fix_id", east.alias("easting"), north.alias("northing"))
-    lat_b, lon_b = from_sweref(F.col("easting"), F.col("northing"))
-    return grid.withColumns({"lat_back": lat_b, "lon_back": lon_b})
+    grid = add_sweref(fixes, "lat", "lon").select("fix_id", "easting", "northing")
+    return add_wgs84(grid, "easting", "northing", "lat_back", "lon_back")
 
 
 def hex_cell_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fix with its grid coordinates and resolution-8 hexagon (NULL when invalid)."""
     projected = project_sweref(spark, tables_dir)
-    return projected.select("fix_id", "platform", "easting", "northing",
-                            hex_id(F.col("easting"), F.col("northing"), 8).alias("hex_id"))
+    return add_hex_id(projected, 8).select("fix_id", "platform", "easting", "northing", "hex_id")
