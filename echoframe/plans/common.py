@@ -2,9 +2,10 @@
 
 from echoframe.schema import MEASURES
 
-# Current pings in DuckDB: latest load per ping_id, NaN turned into NULL.
+# Current pings in DuckDB: latest load per ping_id, NaN turned into NULL, times as naive UTC.
 CURRENT_PINGS_SQL = """
-SELECT ping_id, platform, source_file, ts, loaded_at, {measures}
+SELECT ping_id, platform, source_file, timezone('UTC', ts) AS ts, timezone('UTC', loaded_at) AS loaded_at,
+       {measures}
 FROM pings QUALIFY row_number() OVER (PARTITION BY ping_id ORDER BY loaded_at DESC) = 1
 """.format(measures=", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in MEASURES))
 

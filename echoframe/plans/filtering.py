@@ -17,7 +17,7 @@ _ALL = ", ".join(PING_COLUMNS)
 
 DATE_RANGE_FILTER_SQL = with_current(f"""
 SELECT {_ALL} FROM cur
-WHERE ts >= TIMESTAMPTZ '2024-06-01 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-06-30 23:59:59+00'
+WHERE ts >= TIMESTAMP '2024-06-01 00:00:00' AND ts <= TIMESTAMP '2024-06-30 23:59:59'
 """)
 
 THRESHOLD_FILTER_SQL = with_current(f"SELECT {_ALL} FROM cur WHERE nasc0 >= 1 AND nasc0 <= 5000")
@@ -43,7 +43,7 @@ FROM cur, q
 """)
 
 TRANSFORM_CHAIN_SQL = with_current("""
-, d AS (SELECT * FROM cur WHERE ts >= TIMESTAMPTZ '2024-06-01 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-08-31 23:59:59+00')
+, d AS (SELECT * FROM cur WHERE ts >= TIMESTAMP '2024-06-01 00:00:00' AND ts <= TIMESTAMP '2024-08-31 23:59:59')
 , m AS (SELECT avg(nasc0) AS mu, stddev_pop(nasc0) AS sd FROM d)
 , o AS (SELECT d.* FROM d, m WHERE nasc0 IS NULL OR sd IS NULL OR sd = 0 OR abs((nasc0 - mu) / sd) <= 3)
 SELECT ping_id, platform, ts, nasc0, ln(nasc0) AS nasc0_log FROM o WHERE nasc0 >= 0.1 AND nasc0 <= 10000
@@ -64,7 +64,7 @@ FROM cur
 """)
 
 FILTER_STEP_ACCOUNTING_SQL = with_current("""
-, d AS (SELECT * FROM cur WHERE ts >= TIMESTAMPTZ '2024-06-01 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-08-31 23:59:59+00')
+, d AS (SELECT * FROM cur WHERE ts >= TIMESTAMP '2024-06-01 00:00:00' AND ts <= TIMESTAMP '2024-08-31 23:59:59')
 , m AS (SELECT avg(depth) AS mu, stddev_pop(depth) AS sd FROM d)
 , o AS (SELECT d.* FROM d, m WHERE depth IS NULL OR sd IS NULL OR sd = 0 OR abs((depth - mu) / sd) <= 3)
 , lo AS (SELECT * FROM o WHERE depth >= 5)

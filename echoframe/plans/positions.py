@@ -18,7 +18,7 @@ TOLERANCE_US = 5_000_000
 
 
 def _asof_sql(direction: str) -> str:
-    fixes = """, fx AS (SELECT platform, ts, fix_id, lat, lon FROM fixes WHERE ts IS NOT NULL
+    fixes = """, fx AS (SELECT platform, timezone('UTC', ts) AS ts, fix_id, lat, lon FROM fixes WHERE ts IS NOT NULL
                 QUALIFY row_number() OVER (PARTITION BY platform, ts ORDER BY fix_id) = 1)"""
     back = """, b AS (SELECT p.ping_id, p.platform, p.ts, f.ts AS fts, f.fix_id, f.lat, f.lon
                FROM cur p ASOF LEFT JOIN fx f ON p.platform = f.platform AND p.ts >= f.ts)"""
@@ -61,7 +61,7 @@ ASOF_BACKWARD_POSITIONS_SQL = _asof_sql("backward")
 ASOF_FORWARD_POSITIONS_SQL = _asof_sql("forward")
 
 POSITION_MATCH_RATE_SQL = with_current("""
-, fx AS (SELECT platform, ts FROM fixes WHERE ts IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)
+, fx AS (SELECT platform, timezone('UTC', ts) AS ts FROM fixes WHERE ts IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)
 , b AS (SELECT p.ping_id, p.platform, p.ts, f.ts AS fts FROM cur p ASOF LEFT JOIN fx f ON p.platform = f.platform AND p.ts >= f.ts)
 , f AS (SELECT p.ping_id, f.ts AS fts FROM cur p ASOF LEFT JOIN fx f ON p.platform = f.platform AND p.ts <= f.ts)
 , m AS (SELECT c.platform, coalesce(b.ts - b.fts <= INTERVAL 5 SECOND, false)
@@ -73,11 +73,11 @@ FROM m GROUP BY platform
 """)
 
 POSITION_TRACK_CLEAN_SQL = """
-SELECT platform, ts AS timestamp,
+SELECT platform, timezone('UTC', ts) AS timestamp,
        avg(CASE WHEN lat BETWEEN -90 AND 90 THEN lat END) AS latitude,
        avg(CASE WHEN lon BETWEEN -180 AND 180 THEN lon END) AS longitude,
        count(*) AS n_fixes
-FROM fixes WHERE ts IS NOT NULL GROUP BY platform, ts
+FROM fixes WHERE ts IS NOT NULL GROUP BY ALL
 """
 
 
