@@ -19,6 +19,7 @@ a lost executor does not replay the whole upstream plan.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +30,21 @@ SEG = "_seg"
 
 def with_segments(df: DataFrame, keys: list[str], order: list[str],
                   partitions: int | None = None) -> DataFrame:
-    """Range partition on keys + order, tag each row with its segment id, checkpoint."""
+    """Range partition on keys + order, tag each row with its segment id, checkpoint.
+
+    The input is kept (memory, then disk) while the range bounds are
+    sampled and the segments written, so its upstream plan runs once.
+    """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or shuffle_partitions(spark)
     cols = [F.col(c) for c in keys + order]
-    seg = df.repartitionByRange(n, *cols).withColumn(SEG, F.spark_partition_id())
-    return seg.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        seg = kept.repartitionByRange(n, *cols).withColumn(SEG, F.spark_partition_id())
+        return seg.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
 
 
 def _segment_window(keys: list[str]) -> Window:
