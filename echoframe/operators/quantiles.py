@@ -5,11 +5,14 @@ rule of numpy's default ``percentile`` and of SQL ``quantile_cont``): for
 probability p over n values the position is h = p·(n−1) and the result
 v[floor h] + (h − floor h)·(v[ceil h] − v[floor h]).
 
-They are computed by rank, not by collecting values: rows are ranked within
-their group by a distributed sort (:func:`rank_in_groups`), only the rows at
-the needed positions survive, and a tiny aggregate interpolates.  No group,
-however large, is gathered into one task.  Approximate percentiles use
-Spark's ``percentile_approx`` sketch (bounded memory, partial aggregation).
+Groups are first measured.  Groups of bounded size (at most
+``MAX_GATHERED_GROUP`` values) use Spark's exact one-pass ``percentile``
+aggregate.  Larger groups are computed by rank, never by collecting values:
+rows are ranked within their group by a distributed sort
+(:func:`rank_in_groups`), only the rows at the needed positions survive,
+and a tiny aggregate interpolates, so no group, however large, is gathered
+into one task.  Approximate percentiles use Spark's ``percentile_approx``
+sketch (bounded memory, partial aggregation).
 """
 
 from __future__ import annotations
@@ -32,17 +35,35 @@ def row_tiebreak(df: DataFrame) -> Column:
     return F.xxhash64(*[F.col(c) for c in df.columns])
 
 
+# Largest group whose values may be gathered by Spark's one-pass exact percentile.
+MAX_GATHERED_GROUP = 1_000_000
+
+
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Row count of the largest group (one small aggregate job)."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c")) if keys else df.agg(F.count(F.lit(1)).alias("_c"))
+    return counts.agg(F.max("_c")).first()[0] or 0
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], value: str,
                     probs: list[tuple[str, float]], tiebreak: Column | None = None,
-                    count_name: str = "n") -> DataFrame:
+                    count_name: str = "n", max_gathered: int = MAX_GATHERED_GROUP) -> DataFrame:
     """Exact percentiles of non-null ``value`` per group of ``keys``.
 
     Returns one row per group with at least one value: keys, ``count_name``
-    and one column per (name, probability).
+    and one column per (name, probability).  The size of the largest group
+    is checked first: when every group holds at most ``max_gathered``
+    values, Spark's exact ``percentile`` aggregate computes all groups in
+    one pass (its per-group buffer is bounded by that check); otherwise the
+    groups are ranked by a distributed sort and never gathered.
     """
     tb = tiebreak if tiebreak is not None else row_tiebreak(df)
     vals = (df.select(*keys, F.col(value).alias("_v"), tb.alias("_tb"))
             .where(F.col("_v").isNotNull()))
+    if largest_group(vals, keys) <= max_gathered:
+        agg = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name),
+                                      F.percentile(F.col("_v"), [p for _, p in probs]).alias("_q"))
+        return agg.select(*keys, count_name, *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(probs)])
     ranked = rank_in_groups(vals, keys, ["_v", "_tb"])
     n1 = F.col("_n") - 1
     pos = {name: F.lit(float(p)) * n1 for name, p in probs}
@@ -68,31 +89,40 @@ def unpivot_measures(df: DataFrame, keys: list[str], variables: list[str],
 
 def describe(df: DataFrame, keys: list[str], variables: list[str],
              approx: bool = False, accuracy: int = 10000,
-             tiebreak_col: str | None = None) -> DataFrame:
+             tiebreak_col: str | None = None, max_gathered: int = MAX_GATHERED_GROUP) -> DataFrame:
     """Descriptive statistics per group and variable.
 
     One row per (keys..., variable) with at least one non-null value:
     count, mean, sample std (NULL for one value), min, p05, p25, median,
-    p75, p95, max and missing (NULL values).  Exact percentiles by rank, or
-    with ``approx=True`` from a sketch whose rank error is below
-    count/accuracy.
+    p75, p95, max and missing (NULL values).  Percentiles are exact, or with
+    ``approx=True`` from a sketch whose rank error is below count/accuracy.
+
+    Exact percentiles come from the same single aggregate as the moments
+    when the largest group is within ``max_gathered`` values (checked by a
+    small count aggregate first), and from the distributed rank otherwise.
     """
     extra = [tiebreak_col] if tiebreak_col else []
-    long = unpivot_measures(df, keys, variables, extra)
+    long = unpivot_measures(df.select(*keys, *variables, *extra), keys, variables, extra)
     gk = keys + ["variable"]
     v = F.col("value")
+    probs = [p for _, p in STAT_PERCENTILES]
     base_aggs = [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
                  F.min(v).alias("min"), F.max(v).alias("max"),
                  F.count_if(v.isNull()).alias("missing")]
     if approx:
-        probs = [p for _, p in STAT_PERCENTILES]
-        base = long.groupBy(*gk).agg(*base_aggs, F.percentile_approx(v, probs, accuracy).alias("_q"))
-        base = base.select(*gk, *[c for c in ["count", "mean", "std", "min", "max", "missing"]],
-                           *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(STAT_PERCENTILES)])
-        stats = base
+        quant = F.percentile_approx(v, probs, accuracy)
+    elif largest_group(long.where(v.isNotNull()), gk) <= max_gathered:
+        quant = F.percentile(v, probs)
+    else:
+        quant = None
+    if quant is not None:
+        base = long.groupBy(*gk).agg(*base_aggs, quant.alias("_q"))
+        stats = base.select(*gk, "count", "mean", "std", "min", "max", "missing",
+                            *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(STAT_PERCENTILES)])
     else:
         base = long.groupBy(*gk).agg(*base_aggs)
         tb = F.xxhash64(*[F.col(c) for c in gk + extra]) if extra else None
-        q = exact_quantiles(long, gk, "value", STAT_PERCENTILES, tiebreak=tb, count_name="_qn").drop("_qn")
+        q = exact_quantiles(long, gk, "value", STAT_PERCENTILES, tiebreak=tb, count_name="_qn",
+                            max_gathered=0).drop("_qn")
         stats = base.join(q, gk, "left")
     return stats.where(F.col("count") > 0).select(*gk, *STAT_COLUMNS)

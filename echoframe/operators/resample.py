@@ -75,3 +75,33 @@ def last_valid(value: str, order: list[str]) -> Column:
     """Value of the latest row (by ``order``) whose value is non-null."""
     return F.max(F.when(F.col(value).isNotNull(),
                         F.struct(*[F.col(c) for c in order], F.col(value).alias("_x"))))["_x"]
+
+
+def named_aggregate(name: str, col: str, order: list[str] | None = None):
+    """Aggregate expression for a function name used in resampling and cell grouping.
+
+    ``first``/``last`` take the earliest/latest non-null value by ``order``
+    (a deterministic replacement for arbitrary first/last); ``median`` is
+    Spark's exact median, meant for bounded groups such as time bins or
+    cells; ``std``/``var`` are sample statistics.
+    """
+    c = F.col(col)
+    order = order or ["ts"]
+    table = {
+        "mean": lambda: F.avg(c), "avg": lambda: F.avg(c), "count": lambda: F.count(c),
+        "sum": lambda: F.sum(c), "min": lambda: F.min(c), "max": lambda: F.max(c),
+        "median": lambda: F.median(c), "std": lambda: F.stddev_samp(c), "var": lambda: F.var_samp(c),
+        "nunique": lambda: F.count_distinct(c), "size": lambda: F.count(F.lit(1)),
+        "first": lambda: first_valid(col, order), "last": lambda: last_valid(col, order),
+    }
+    if name not in table:
+        raise ValueError(f"unknown aggregate {name!r}; choose from {sorted(table)}")
+    return table[name]()
+
+
+def aggregate_by_time(df: DataFrame, keys: list[str], ts_col: str, width: str | int,
+                      functions: dict[str, str], fill: bool = True) -> DataFrame:
+    """Resample with ``{column: function name}``; only the named columns survive."""
+    aggs = {col: named_aggregate(fn, col, [ts_col]) for col, fn in functions.items()}
+    zero = [c for c, fn in functions.items() if fn in ("count", "size", "sum", "nunique")]
+    return resample(df, keys, ts_col, width, aggs, zero_fill=zero, fill=fill)

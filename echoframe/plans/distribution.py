@@ -50,8 +50,9 @@ GROUP BY q.platform, n, q1, median, q3
 
 
 def _pings(spark: SparkSession, tables_dir: str, cols: list[str]) -> DataFrame:
+    """Current pings, checkpointed: every distribution job reads them more than once."""
     use_utc(spark)
-    return load_current_pings(spark, tables_dir, cols)
+    return load_current_pings(spark, tables_dir, cols, materialize=True)
 
 
 def equal_width_bins_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -77,9 +77,10 @@ UNION ALL SELECT 5, 'max', (SELECT count(*) FROM lo), (SELECT count(*) FROM hi)
 """)
 
 
-def _current(spark: SparkSession, tables_dir: str, cols: list[str] | None = None) -> DataFrame:
+def _current(spark: SparkSession, tables_dir: str, cols: list[str] | None = None,
+             materialize: bool = False) -> DataFrame:
     use_utc(spark)
-    return load_current_pings(spark, tables_dir, cols)
+    return load_current_pings(spark, tables_dir, cols, materialize=materialize)
 
 
 def date_range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,13 +100,13 @@ def outlier_drop_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outlier_drop_modified_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current pings without nasc0 modified z-score outliers (> 3); NULL nasc0 stays."""
-    return drop_outliers(_current(spark, tables_dir), "nasc0", "modified_zscore", 3.0,
+    return drop_outliers(_current(spark, tables_dir, materialize=True), "nasc0", "modified_zscore", 3.0,
                          tiebreak=F.col("ping_id"))
 
 
 def outlier_flag_iqr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current ping with a flag for depth outside the 1.5·IQR fences."""
-    pings = _current(spark, tables_dir, ["ping_id", "depth"])
+    pings = _current(spark, tables_dir, ["ping_id", "depth"], materialize=True)
     return iqr_outlier(pings, "depth", 1.5, "is_outlier", tiebreak=F.col("ping_id")).select(
         "ping_id", "depth", "is_outlier")
 
@@ -144,7 +145,7 @@ def filter_step_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     raw = read_table(spark, tables_dir, "pings")
-    cur = load_current_pings(spark, tables_dir, ["ping_id", "ts", "depth"])
+    cur = load_current_pings(spark, tables_dir, ["ping_id", "ts", "depth"], materialize=True)
     dated = date_range(cur, "ts", "2024-06-01", "2024-08-31")
     kept = drop_outliers(dated, "depth", "zscore", 3.0)
     low = thresholds(kept, "depth", minimum=5.0)

@@ -166,13 +166,19 @@ SURVEY_COLUMNS = (["ping_id", "platform", "source_file", "timestamp"] + MEASURES
                      "longitude_wgs84", "latitude_wgs84"])
 
 
-def prepared_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current pings with interpolated positions and grid coordinates (lazy, not written)."""
+def prepared_survey(spark: SparkSession, tables_dir: str, materialize: bool = True) -> DataFrame:
+    """Current pings with interpolated positions and grid coordinates.
+
+    Map and workflow jobs read the prepared rows more than once, so by
+    default they are checkpointed once; this also keeps the projection
+    arithmetic out of the compiled stages of later aggregations.
+    """
     use_utc(spark)
     pings = (load_current_pings(spark, tables_dir, ["ping_id", "platform", "source_file", "ts"] + MEASURES)
              .withColumnRenamed("ts", "timestamp"))
     track = clean_track(read_table(spark, tables_dir, "fixes"))
-    return attach_positions(pings, track).select(*SURVEY_COLUMNS)
+    survey = attach_positions(pings, track).select(*SURVEY_COLUMNS)
+    return survey.checkpoint(eager=True) if materialize else survey
 
 
 def prepare_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +188,7 @@ def prepare_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     to the same path again overwrites it.
     """
     out = work_dir(spark, "prepared_survey")
-    merged = write_by_date(prepared_survey(spark, tables_dir), f"{out}/survey", "timestamp")
+    merged = write_by_date(prepared_survey(spark, tables_dir, materialize=False), f"{out}/survey", "timestamp")
     match_rate(merged).write.mode("overwrite").parquet(f"{out}/match_rate")
     return merged
 

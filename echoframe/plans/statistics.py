@@ -38,16 +38,18 @@ def stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     new folder below the shared checkpoint folder.
     """
     use_utc(spark)
-    pings = load_current_pings(spark, tables_dir, ["ping_id"] + MEASURES)
-    stats = describe(pings, [], MEASURES, tiebreak_col="ping_id")
-    write_stats_text(stats, f"{work_dir(spark, 'stats_report')}/stats.txt", [])
+    pings = load_current_pings(spark, tables_dir, ["ping_id"] + MEASURES, materialize=True)
+    out = work_dir(spark, "stats_report")
+    describe(pings, [], MEASURES, tiebreak_col="ping_id").write.mode("overwrite").parquet(f"{out}/table")
+    stats = spark.read.parquet(f"{out}/table")
+    write_stats_text(stats, f"{out}/stats.txt", [])
     return stats
 
 
 def descriptive_stats_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every measurement column per platform."""
     use_utc(spark)
-    pings = load_current_pings(spark, tables_dir, ["ping_id", "platform"] + MEASURES)
+    pings = load_current_pings(spark, tables_dir, ["ping_id", "platform"] + MEASURES, materialize=True)
     return describe(pings, ["platform"], MEASURES, tiebreak_col="ping_id")
 
 
@@ -70,7 +72,8 @@ def stats_by_time(df: DataFrame, keys: list[str], variables: list[str], width: s
 def stats_by_time_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-minute statistics of depth over all platforms, z-score outliers (> 3) nulled first."""
     use_utc(spark)
-    pings = load_current_pings(spark, tables_dir, ["ping_id", "ts", "depth"]).where(F.col("ts").isNotNull())
+    pings = load_current_pings(spark, tables_dir, ["ping_id", "ts", "depth"], materialize=True)
+    pings = pings.where(F.col("ts").isNotNull())
     pings = null_outliers(pings, "depth", "zscore", 3.0)
     return stats_by_time(pings, [], ["depth"], "10min")
 
@@ -84,7 +87,8 @@ def stats_by_time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     out_dir = work_dir(spark, "stats_by_time_report")
-    pings = load_current_pings(spark, tables_dir, ["ping_id", "platform", "ts", "depth", "nasc0"])
+    pings = load_current_pings(spark, tables_dir, ["ping_id", "platform", "ts", "depth", "nasc0"],
+                               materialize=True)
     pings = pings.where(F.col("ts").isNotNull())
     for col in ["depth", "nasc0"]:
         pings = null_outliers(pings, col, "zscore", 3.0)

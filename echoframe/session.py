@@ -13,7 +13,8 @@ def build_session(master: str | None = None, app_name: str = "echoframe",
     """Create (or reuse) a session configured the way the library expects.
 
     All time arithmetic is in UTC, adaptive query execution re-plans joins
-    and coalesces small shuffle partitions at run time, and the web UI stays
+    and coalesces small shuffle partitions at run time, checkpoint files of
+    data that is no longer referenced are cleaned up, and the web UI stays
     off for batch use.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -25,6 +26,7 @@ def build_session(master: str | None = None, app_name: str = "echoframe",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from echoframe.schema import PING_COLUMNS
+from echoframe.session import checkpoint_root
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,9 +41,15 @@ def current_pings(pings: DataFrame, columns: list[str] | None = None) -> DataFra
     return latest.select("ping_id", *[F.col(f"_v.{c}").alias(c) for c in wanted])
 
 
-def load_current_pings(spark: SparkSession, tables_dir: str,
-                       columns: list[str] | None = None) -> DataFrame:
-    return current_pings(read_table(spark, tables_dir, "pings"), columns)
+def load_current_pings(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
+                       materialize: bool = False) -> DataFrame:
+    """Current pings of the table folder; ``materialize`` checkpoints them for jobs that read them
+    several times, so the dedupe shuffle runs once."""
+    cur = current_pings(read_table(spark, tables_dir, "pings"), columns)
+    if materialize:
+        checkpoint_root(spark)
+        cur = cur.checkpoint(eager=True)
+    return cur
 
 
 def coordinate_in_range(lat: Column, lon: Column) -> tuple[Column, Column]:

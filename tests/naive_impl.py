@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 
-def lowess_reference(x, y, frac=0.1, iterations=3):
+def lowess_naive(x, y, frac=0.1, iterations=3):
     """Sequential LOWESS: sorted x, k nearest by a sliding window, tricube, bisquare passes."""
     x = np.asarray(x, float)
     y = np.asarray(y, float)
@@ -51,7 +51,7 @@ def lowess_reference(x, y, frac=0.1, iterations=3):
     return out
 
 
-def savgol_reference(y, window, polyorder):
+def savgol_naive(y, window, polyorder):
     """Savitzky–Golay by explicit least-squares fits; edges from the first/last window fit."""
     y = np.asarray(y, float)
     n = len(y)

@@ -20,7 +20,7 @@ from echoframe.operators.quantiles import describe, exact_quantiles
 from echoframe.operators.resample import BIN, bin_rows, fill_bins
 from echoframe.operators.smoothing import lowess, savgol_smooth
 from echoframe.sources.tables import current_pings
-from tests.reference_impl import lowess_reference, savgol_reference
+from tests.naive_impl import lowess_naive, savgol_naive
 
 
 def ts(text: str) -> dt.datetime:
@@ -187,7 +187,7 @@ def test_every_point_lies_within_its_hexagon(spark):
     assert dist <= cell_size(8) + 1e-6
 
 
-def test_lowess_matches_sequential_reference(spark):
+def test_lowess_matches_sequential_version(spark):
     rng = np.random.default_rng(1)
     rows = []
     for g, n in [("a", 400), ("b", 30), ("c", 4)]:
@@ -200,7 +200,7 @@ def test_lowess_matches_sequential_reference(spark):
     assert got.loc[got.id == 10_000, "y_smooth"].isna().all()
     pdf = pd.DataFrame(rows[:-1], columns=["g", "id", "x", "y"])
     for g, part in pdf.groupby("g"):
-        ref = part.y.values if len(part) < 5 else lowess_reference(part.x.values, part.y.values)
+        ref = part.y.values if len(part) < 5 else lowess_naive(part.x.values, part.y.values)
         mine = got[(got.g == g)].set_index("id").loc[part.id, "y_smooth"].values
         assert np.allclose(mine, ref, rtol=1e-9, atol=1e-9)
 
@@ -217,6 +217,6 @@ def test_savgol_matches_least_squares_fits(spark):
     for g, part in pdf.groupby("g"):
         n = len(part)
         w = min(11, n if n % 2 else n - 1)
-        ref = part.v.values if w < 3 else savgol_reference(part.v.values, w, 2)
+        ref = part.v.values if w < 3 else savgol_naive(part.v.values, w, 2)
         mine = got[got.g == g].set_index("pos").loc[part.pos, "y_smooth"].values
         assert np.allclose(mine, ref, atol=1e-9)

@@ -108,3 +108,17 @@ def test_snapshot_expiry_only_removes_old_snapshots(spark, tmp_path):
     removed = expire_snapshots(spark, root, dt.timedelta(days=30))
     assert removed == [old.replace(str(tmp_path), "file:" + str(tmp_path))] or len(removed) == 1
     assert read_latest_snapshot(spark, root).count() == 1
+
+
+def test_read_line_files_from_disk_equals_line_rows(spark, tmp_path):
+    for name, body in RAW.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(line + "\n" for line in body))
+    from echoframe.sources.raw_files import read_line_files
+    got = read_line_files(spark, str(tmp_path))
+    rows = sorted((r.file_name, r.line_no, r.line) for r in got.collect())
+    want = sorted((name, i + 1, text) for name, body in RAW.items() for i, text in enumerate(body))
+    assert rows == want
+    with pytest.raises(FileNotFoundError):
+        read_line_files(spark, str(tmp_path), "*.nothing")
