@@ -220,3 +220,19 @@ def test_savgol_matches_least_squares_fits(spark):
         ref = part.v.values if w < 3 else savgol_naive(part.v.values, w, 2)
         mine = got[got.g == g].set_index("pos").loc[part.pos, "y_smooth"].values
         assert np.allclose(mine, ref, atol=1e-9)
+
+
+def test_savgol_with_linear_gaps_equals_full_computation(spark):
+    rng = np.random.default_rng(4)
+    n = 120
+    valid = np.zeros(n, bool)
+    valid[[0, 1, 2, 3, 30, 31, 32, 60, 61, 62, 63, 64, 65, 66, 67, 68, 69, 119]] = True
+    y = np.where(valid, rng.normal(0, 1, n), np.nan)
+    idx = np.arange(n)
+    filled = np.interp(idx, idx[valid], y[valid])
+    gap = np.array([np.min(np.abs(idx[valid] - i)) for i in idx])
+    rows = [("a", int(i), float(filled[i]), int(valid.sum()), n, int(gap[i])) for i in idx]
+    df = spark.createDataFrame(rows, "g string, pos long, v double, valid long, len long, gap long")
+    got = savgol_smooth(df, ["g"], "pos", "v", "valid", "len", linear_gap_col="gap").toPandas()
+    mine = got.set_index("pos").loc[idx, "y_smooth"].values
+    assert np.allclose(mine, savgol_naive(filled, 11, 2), atol=1e-9)
