@@ -49,6 +49,39 @@ GROUP BY q.platform, n, q1, median, q3
 """)
 
 
+def _box_sql(source: str, group: str) -> str:
+    return f"""
+, q AS (SELECT {group}, count(y) AS n, quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.5) AS median,
+               quantile_cont(y, 0.75) AS q3 FROM {source} GROUP BY {group})
+SELECT q.*, min(y) FILTER (WHERE y >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+       max(y) FILTER (WHERE y <= q3 + 1.5 * (q3 - q1)) AS whisker_hi,
+       count(*) FILTER (WHERE y < q1 - 1.5 * (q3 - q1) OR y > q3 + 1.5 * (q3 - q1)) AS n_fliers
+FROM {source} JOIN q USING ({group}) GROUP BY ALL
+"""
+
+
+# Per-platform box plot of 30-minute mean depth after the z-score filter on bin means.
+BOXPLOT_30MIN_SQL = with_current("""
+, b AS (SELECT platform, time_bucket(INTERVAL 30 MINUTE, ts) AS bin, avg(depth) AS y
+        FROM cur WHERE ts IS NOT NULL GROUP BY ALL HAVING avg(depth) IS NOT NULL)
+, m AS (SELECT avg(y) AS mu, stddev_pop(y) AS sd FROM b)
+, kept AS (SELECT platform, y FROM b, m WHERE sd IS NULL OR sd = 0 OR abs((y - mu) / sd) <= 3)
+""" + _box_sql("kept", "platform"))
+
+# Box plots of 30-minute mean nasc0 in five equal-width bins of 30-minute mean depth.
+BOXPLOT_VIEW_SQL = with_current("""
+, b AS (SELECT platform, time_bucket(INTERVAL 30 MINUTE, ts) AS bin, avg(nasc0) AS y, avg(depth) AS x
+        FROM cur WHERE ts IS NOT NULL GROUP BY ALL)
+, v AS (SELECT * FROM b WHERE x IS NOT NULL AND y IS NOT NULL)
+, s AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 5 AS w FROM v)
+, binned AS (SELECT CASE WHEN w > 0 THEN CAST(least(5, greatest(1, ceil((x - lo) / w))) AS INTEGER) ELSE 1 END
+                    AS bin_index, y, lo, hi, w FROM v, s)
+, e AS (SELECT bin_index, y,
+               CASE WHEN bin_index = 1 THEN lo - 0.001 * (hi - lo) ELSE lo + (bin_index - 1) * w END AS bin_lo,
+               lo + bin_index * w AS bin_hi FROM binned)
+""" + _box_sql("e", "bin_index, bin_lo, bin_hi"))
+
+
 def _pings(spark: SparkSession, tables_dir: str, cols: list[str]) -> DataFrame:
     """Current pings, checkpointed: every distribution job reads them more than once."""
     use_utc(spark)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from echoframe.operators.filters import null_outliers
 from echoframe.operators.quantiles import STAT_COLUMNS, describe
 from echoframe.operators.resample import BIN, bin_rows
+from echoframe.plans.common import with_current
 from echoframe.schema import MEASURES
 from echoframe.session import use_utc, work_dir
 from echoframe.sources.tables import load_current_pings
@@ -31,6 +32,44 @@ FROM long GROUP BY variable HAVING count(value) > 0
            measures_nan=", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in MEASURES))
 
 
+def _stats_select(group: str) -> str:
+    return f"""SELECT {group}variable, count(value) AS count, avg(value) AS mean, stddev_samp(value) AS std,
+       min(value) AS min, quantile_cont(value, 0.05) AS p05, quantile_cont(value, 0.25) AS p25,
+       quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS p75, quantile_cont(value, 0.95) AS p95,
+       max(value) AS max, count(*) - count(value) AS missing"""
+
+
+# Per-platform statistics of every measurement, for checking against DuckDB.
+DESCRIPTIVE_STATS_BY_PLATFORM_SQL = with_current("""
+, wide AS (SELECT ping_id, platform, {measures} FROM cur)
+, long AS (SELECT ping_id, platform, variable, value FROM wide
+           UNPIVOT INCLUDE NULLS (value FOR variable IN ({measures})))
+{select} FROM long GROUP BY platform, variable HAVING count(value) > 0
+""".format(measures=", ".join(MEASURES), select=_stats_select("platform, ")))
+
+# Ten-minute pooled depth statistics with z-score outliers nulled.
+STATS_BY_TIME_ZSCORE_SQL = with_current("""
+, d AS (SELECT ts, depth FROM cur WHERE ts IS NOT NULL)
+, m AS (SELECT avg(depth) AS mu, stddev_pop(depth) AS sd FROM d)
+, z AS (SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS timestamp,
+               CASE WHEN sd > 0 AND abs((depth - mu) / sd) > 3 THEN NULL ELSE depth END AS value FROM d, m)
+{select} FROM (SELECT timestamp, 'depth' AS variable, value FROM z)
+GROUP BY timestamp, variable HAVING count(value) > 0
+""".format(select=_stats_select("timestamp, ")))
+
+# Hourly per-platform statistics of depth and nasc0 with z-score outliers nulled per column.
+STATS_BY_TIME_REPORT_SQL = with_current("""
+, d AS (SELECT platform, ts, depth, nasc0 FROM cur WHERE ts IS NOT NULL)
+, m AS (SELECT avg(depth) AS mu_d, stddev_pop(depth) AS sd_d, avg(nasc0) AS mu_n, stddev_pop(nasc0) AS sd_n FROM d)
+, z AS (SELECT platform, time_bucket(INTERVAL 1 HOUR, ts) AS timestamp,
+               CASE WHEN sd_d > 0 AND abs((depth - mu_d) / sd_d) > 3 THEN NULL ELSE depth END AS depth,
+               CASE WHEN sd_n > 0 AND abs((nasc0 - mu_n) / sd_n) > 3 THEN NULL ELSE nasc0 END AS nasc0 FROM d, m)
+, long AS (SELECT platform, timestamp, variable, value FROM z
+           UNPIVOT INCLUDE NULLS (value FOR variable IN (depth, nasc0)))
+{select} FROM long GROUP BY platform, timestamp, variable HAVING count(value) > 0
+""".format(select=_stats_select("platform, timestamp, ")))
+
+
 def stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every measurement column over all current pings.
 
