@@ -37,7 +37,8 @@ def test_current_pings_keeps_latest_version_and_nulls_nan(spark):
     assert out[1].depth == 7.0 and out[2].depth is None and len(out) == 2
 
 
-def test_exact_quantiles_match_numpy_with_ties_and_a_hot_group(spark):
+@pytest.mark.parametrize("max_gathered", [0, 1_000_000], ids=["by_rank", "one_pass"])
+def test_exact_quantiles_match_numpy_with_ties_and_a_hot_group(spark, max_gathered):
     rng = np.random.default_rng(3)
     hot = rng.integers(0, 5, 3000).astype(float)          # many ties in one large group
     small = np.array([1.0, 2.0, 3.0, 4.0, 10.0])
@@ -45,7 +46,8 @@ def test_exact_quantiles_match_numpy_with_ties_and_a_hot_group(spark):
     pdf["id"] = range(len(pdf))
     df = spark.createDataFrame(pdf)
     probs = [("p05", 0.05), ("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p95", 0.95)]
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, tiebreak=F.col("id")).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, tiebreak=F.col("id"),
+                                           max_gathered=max_gathered).collect()}
     for g, vals in [("hot", hot), ("small", small)]:
         for name, p in probs:
             assert getattr(got[g], name) == pytest.approx(np.percentile(vals, p * 100))
@@ -60,9 +62,10 @@ def test_rank_in_groups_is_a_dense_row_number(spark):
         assert (part.sort_values("v")["_rank"].values == np.arange(len(part))).all()
 
 
-def test_describe_counts_missing_and_sample_std(spark):
+@pytest.mark.parametrize("max_gathered", [0, 1_000_000], ids=["by_rank", "one_pass"])
+def test_describe_counts_missing_and_sample_std(spark, max_gathered):
     df = spark.createDataFrame([(1, 1.0), (2, None), (3, 3.0), (4, None)], "id long, depth double")
-    r = describe(df, [], ["depth"], tiebreak_col="id").collect()[0]
+    r = describe(df, [], ["depth"], tiebreak_col="id", max_gathered=max_gathered).collect()[0]
     assert (r["count"], r["missing"], r["mean"]) == (2, 2, 2.0)
     assert r["std"] == pytest.approx(math.sqrt(2.0))
     one = describe(spark.createDataFrame([(1, 5.0)], "id long, depth double"), [], ["depth"]).collect()[0]
@@ -236,3 +239,20 @@ def test_savgol_with_linear_gaps_equals_full_computation(spark):
     got = savgol_smooth(df, ["g"], "pos", "v", "valid", "len", linear_gap_col="gap").toPandas()
     mine = got.set_index("pos").loc[idx, "y_smooth"].values
     assert np.allclose(mine, savgol_naive(filled, 11, 2), atol=1e-9)
+
+
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_savgol_random_gaps(spark, seed):
+    rng = np.random.default_rng(seed)
+    n = 150
+    valid = rng.random(n) < 0.15
+    valid[0] = True
+    idx = np.arange(n)
+    filled = np.interp(idx, idx[valid], rng.normal(0, 1, n)[valid])
+    gap = np.array([np.min(np.abs(idx[valid] - i)) for i in idx])
+    rows = [("a", int(i), float(filled[i]), int(valid.sum()), n, int(gap[i])) for i in idx]
+    df = spark.createDataFrame(rows, "g string, pos long, v double, valid long, len long, gap long")
+    got = savgol_smooth(df, ["g"], "pos", "v", "valid", "len", linear_gap_col="gap").toPandas()
+    w = min(11, int(valid.sum()) if valid.sum() % 2 else int(valid.sum()) - 1)
+    mine = got.set_index("pos").loc[idx, "y_smooth"].values
+    assert len(got) == n and np.allclose(mine, savgol_naive(filled, w, 2), atol=1e-9)
