@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,20 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def words(text: Column) -> Column:
     """Words of a text in order as an array; NULL text has none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES + "+"), lambda w: w != "")
+    one_kind = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]", " ")
+    return F.array_remove(F.split(one_kind, " "), "")
 
 
 def count_words(text: Column) -> Column:
     """Number of words of a text as a long, 0 for NULL."""
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), f"^{SPACES}+|{SPACES}+$", "")
-    return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, SPACES + "+"))).cast("long")
+    return F.size(words(text)).cast("long")
 
 
 class WordBatch(NamedTuple):
@@ -38,11 +45,17 @@ class WordBatch(NamedTuple):
     offsets: np.ndarray
     vocabulary: list[str]
 
+    @property
+    def counts(self) -> np.ndarray:
+        return np.diff(self.offsets)
+
     def sum_per_text(self, values: np.ndarray) -> np.ndarray:
-        """Sum per text of one value (or row of values) per word; texts without words get 0."""
-        total = np.zeros((len(values) + 1,) + values.shape[1:], dtype=np.float64)
-        np.cumsum(values, axis=0, out=total[1:])
-        return total[self.offsets[1:]] - total[self.offsets[:-1]]
+        """Sum per text of one value per word; texts without words get 0."""
+        sums = np.zeros(len(self.counts))
+        some = self.counts > 0
+        if some.any():
+            sums[some] = np.add.reduceat(values, self.offsets[:-1][some], dtype=np.float64)
+        return sums
 
 
 def word_batch(texts: pa.Array, lower: bool = False) -> WordBatch:
@@ -60,3 +73,19 @@ def word_batch(texts: pa.Array, lower: bool = False) -> WordBatch:
     edges = split.offsets.to_numpy().astype(np.int64)
     encoded = flat.filter(pa.array(real)).dictionary_encode()
     return WordBatch(encoded.indices.to_numpy(), before[edges - edges[0]], encoded.dictionary.to_pylist())
+
+
+def text_slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+    """Cut a batch of texts into slices of about ``size`` bytes; each text stays whole."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, side="right"))
+        stop = max(stop, start + 1)
+        yield texts.slice(start, stop - start)
+        start = stop
+
+
+def hash_words(vocabulary: list[str]) -> np.ndarray:
+    """64-bit hashes of words, the same in every process."""
+    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in vocabulary), np.uint64, len(vocabulary))
