@@ -7,16 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoframe.llm import bpe, exact_copies, mixing
+from echoframe.llm import bpe, exact_copies, language, mixing, near_copies
 from echoframe.llm.text import count_words, read_documents
 from echoframe.session import work_dir
 
 
+def drop_unreadable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents in which no language can be identified go."""
+    model = language.fit_language_model(docs, docs.select("doc_id", "lang"))
+    found = language.identify(docs.withColumn("_all", F.struct(*docs.columns)).select("text", "_all"), model)
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("_all.*")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of equal texts one stays."""
     return exact_copies.drop_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Of each group of near-duplicates one document stays."""
+    return near_copies.drop_near_copies(docs)
+
+
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sources take their target share of words; documents taken twice are there twice."""
     return mixing.repeat_copies(mixing.mix_sources(docs, count_words(F.col("text")))).select(docs.columns)
@@ -31,7 +43,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 
 STAGES = [
+    ("language ID", drop_unreadable),
     ("exact dedup", drop_exact_copies),
+    ("near dedup", drop_near_copies),
     ("mixing sources", mix),
     ("tokenize", tokenize),
 ]
