@@ -61,17 +61,16 @@ class WordBatch(NamedTuple):
 def word_batch(texts: pa.Array, lower: bool = False) -> WordBatch:
     """Split whole texts into words and number the distinct ones, so that work per distinct word is done once.
 
-    ``lower`` turns A-Z into a-z first.  NULL texts have no words.
+    ``lower`` turns A-Z into a-z.  NULL texts have no words.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.ascii_lower(texts)
     split = pc.ascii_split_whitespace(texts)
     flat = split.flatten()
     real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
     before = np.concatenate([[0], np.cumsum(real)]).astype(np.int64)
     edges = split.offsets.to_numpy().astype(np.int64)
-    encoded = flat.filter(pa.array(real)).dictionary_encode()
+    found = flat.filter(pa.array(real))
+    encoded = (pc.ascii_lower(found) if lower else found).dictionary_encode()
     return WordBatch(encoded.indices.to_numpy(), before[edges - edges[0]], encoded.dictionary.to_pylist())
 
 
