@@ -109,7 +109,7 @@ def suspicious_segments(docs: DataFrame, known: Broadcast) -> DataFrame:
                 found = cut(data, edges)
                 bit = (found.keys // np.uint64(buckets) % np.uint64(width)).astype(np.int64)
                 hit = found.loops | ((table[(found.keys % np.uint64(buckets)).astype(np.int64), bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 > 0)
-                keys, at, windows = found.keys[hit], found.starts[hit], found.windows[hit]
+                keys, at, windows, loops = (column[hit] for column in found)
                 text = np.searchsorted(edges, at, side="right") - 1
                 doc, start = ids[begin + text].astype(np.int64), at - edges[text]
                 begin += len(texts)
@@ -117,16 +117,16 @@ def suspicious_segments(docs: DataFrame, known: Broadcast) -> DataFrame:
                 digests = np.fromiter((xxhash.xxh3_64_intdigest(raw[a:a + w + LENGTH - 1], seed=w) for a, w in zip(at.tolist(), windows.tolist())), np.uint64, len(at))
                 later, first = later_copies(doc, start, digests)
                 runs = as_runs(doc[later], start[later], windows[later])
-                rows = [(-1, b"", *(runs[c].to_numpy(np.int64).tobytes() for c in ("doc_id", "start", "windows")), b"", b"")] if len(runs) else []
+                rows = [(-1, b"", *(runs[c].to_numpy(np.int64).tobytes() for c in ("doc_id", "start", "windows")), b"", b"", b"")] if len(runs) else []
                 for b, r in by_bucket(keys[first], buckets):
                     r = first[r]
-                    rows.append((b, keys[r].tobytes(), doc[r].tobytes(), start[r].tobytes(), windows[r].tobytes(), digests[r].tobytes(),
+                    rows.append((b, keys[r].tobytes(), doc[r].tobytes(), start[r].tobytes(), windows[r].tobytes(), digests[r].tobytes(), loops[r].tobytes(),
                                  b"".join([raw[a:a + w + LENGTH - 1] for a, w in zip(at[r].tolist(), windows[r].tolist())])))
-                columns = list(zip(*rows)) or [()] * 7
+                columns = list(zip(*rows)) or [()] * 8
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                                 ["bucket", "keys", "doc", "start", "windows", "digests", "data"])
+                                                 ["bucket", "keys", "doc", "start", "windows", "digests", "loops", "data"])
 
-    return docs.select("doc_id", "text").mapInArrow(select, "bucket long, keys binary, doc binary, start binary, windows binary, digests binary, data binary")
+    return docs.select("doc_id", "text").mapInArrow(select, "bucket long, keys binary, doc binary, start binary, windows binary, digests binary, loops binary, data binary")
 
 
 def compare_segments(group: pd.DataFrame) -> pd.DataFrame:
@@ -138,6 +138,9 @@ def compare_segments(group: pd.DataFrame) -> pd.DataFrame:
     later, first = later_copies(doc, start, read("digests", np.uint64))
     out = [as_runs(doc[later], start[later], windows[later])]
 
+    # A key with one segment has nothing to compare, unless strings repeat inside it.
+    _, which, contents = np.unique(keys[first], return_inverse=True, return_counts=True)
+    first = first[(contents[which] > 1) | read("loops", bool)[first]]
     first = first[np.lexsort((shard[first], keys[first]))]
     sizes = np.cumsum(windows[first] + LENGTH - 1)
     # Segments of one key stay together.
