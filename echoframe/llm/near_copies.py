@@ -25,7 +25,7 @@ from echoframe.llm.components import connected_components
 from echoframe.llm.marks import bit_marks, is_marked
 from echoframe.llm.shingles import PERMUTATIONS, mix, shingle_sets, signatures, sliced_sets
 from echoframe.llm.text import read_documents
-from echoframe.session import checkpoint_root
+from echoframe.session import checkpoint_root, shuffle_partitions
 
 BAND = 4
 LEAST_PERCENT = 75
@@ -88,16 +88,25 @@ def candidate_links(classes: DataFrame) -> DataFrame:
     pivot = (F.col("id") == F.col("first")) | (F.pmod(F.xxhash64("band", "id"), F.ceil(F.col("size") / PIVOTS)) == 0)
     dealt = dealt.withColumn("block", F.explode(F.when(pivot & (F.col("blocks") > 1), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))))
 
-    def span(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id")
-        rows = np.frombuffer(b"".join(group.signature), np.uint32).reshape(len(group), -1)
-        ids = group.id.to_numpy()
-        a, b, estimate = spanning_links(rows)
+    def span(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["band", "block", "id"])
+        rows, ids = np.frombuffer(b"".join(part.signature), np.uint32).reshape(len(part), -1), part.id.to_numpy()
+        new = np.flatnonzero((np.diff(part.band, prepend=part.band.iloc[0]) != 0) | (np.diff(part.block, prepend=part.block.iloc[0]) != 0))
+        edges = np.concatenate([[0], new, [len(part)]])
+        pairs = edges[:-1][np.diff(edges) == 2]
+        links = [(pairs, pairs + 1, (rows[pairs] == rows[pairs + 1]).mean(axis=1))]
+        for start, end in zip(edges, edges[1:]):
+            if end - start > 2:
+                a, b, estimate = spanning_links(rows[start:end])
+                links.append((a + start, b + start, estimate))
+        a, b, estimate = map(np.concatenate, zip(*links))
         good = estimate >= LEAST_ESTIMATE
-        return pd.DataFrame({"a": ids[a[good]], "b": ids[b[good]]})
+        return pd.DataFrame({"a": ids[a[good]], "b": ids[b[good]]}).drop_duplicates()
 
+    # Many small groups share a task's call.
+    parts = 16 * shuffle_partitions(classes.sparkSession)
     return (dealt.select("band", "block", "id").join(classes.select("id", "signature"), "id")
-            .groupBy("band", "block").applyInPandas(span, "a long, b long").distinct())
+            .groupBy(F.pmod(F.xxhash64("band", "block"), F.lit(parts)).alias("part")).applyInPandas(span, "a long, b long").distinct())
 
 
 @F.arrow_udf(BooleanType())
