@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding of whole documents.
 
-A word is encoded by holding the boundaries of its parts and the merge ranks of adjacent
-parts in two plain lists: the smallest rank is searched, the boundary behind it deleted,
-and the two neighbouring ranks are looked up again, until no adjacent parts can merge.
-For words of a few bytes this scan is faster than a heap; longer words use a heap with the
-same order of merges, so a text without spaces stays near-linear.
+A short word is encoded by holding its parts and the merge ranks of adjacent parts in two
+contiguous arrays: the smallest rank is searched, the boundary behind it deleted, and the two
+neighbouring ranks are looked up again, until no adjacent parts can merge.  All distinct words
+of one length take these steps together, one row each, because every step shortens every
+remaining row by one part.  Long words use a heap with the same order of merges, so a text
+without spaces stays near-linear.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoframe.llm.text import read_documents
+from echoframe.llm.text import read_documents, text_slices
 
 # Pieces of a text that are encoded on their own: contractions, letters, numbers and signs with at most one leading space, white space.
 PIECES = regex.compile(
@@ -31,7 +32,6 @@ PIECES = regex.compile(
 # A text with none of these can be cut before each space without changing its pieces.
 UNEVEN_SPACES = regex.compile(r" (?:\p{White_Space}|\Z)|\p{White_Space} ")
 SHORT_WORD = 64
-CACHED_CHUNKS = 200_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -41,6 +41,13 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def gather(values: np.ndarray, edges: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join the runs ``values[edges[p]:edges[p + 1]]`` of all picks in order; also return where each run begins and ends."""
+    lengths = (edges[1:] - edges[:-1])[picks]
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return values[np.arange(ends[-1]) + np.repeat(edges[:-1][picks] - ends[:-1], lengths)], ends
+
+
 class BpeCodec:
     """Encoder and decoder of one vocabulary file (JSON with ``model.vocab``, ``model.merges`` and ``added_tokens``)."""
 
@@ -52,31 +59,54 @@ class BpeCodec:
             return bytes(symbols[c] for c in token)
 
         self.ids = {raw(t): i for t, i in spec["model"]["vocab"].items()}
-        merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.ranks = {(raw(a), raw(b)): rank for rank, (a, b) in enumerate(merges)}
+        merges = [tuple(map(raw, m.split(" ") if isinstance(m, str) else m)) for m in spec["model"]["merges"]]
+        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: b for b, i in self.ids.items()} | {i: t.encode() for t, i in self.added.items()}
         by_length = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, by_length)) + ")") if by_length else None
-        self.first: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}
-
-    def merge_short(self, word: bytes) -> list[bytes]:
-        starts = list(range(len(word) + 1))
-        none = len(self.ranks)
-        get = self.ranks.get
-        ranks = [get((word[i:i + 1], word[i + 1:i + 2]), none) for i in range(len(word) - 1)]
-        while ranks:
-            low = min(ranks)
-            if low == none:
+
+        self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)])
+        self.merged_ids = np.array([self.ids[a + b] for a, b in merges])
+        pairs = np.array([self.ids[a] << 32 | self.ids[b] for a, b in merges])
+        self.pair_order = np.argsort(pairs)
+        self.sorted_pairs = np.append(pairs[self.pair_order], np.iinfo(np.int64).max)
+
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge ranks of adjacent parts; the number of merges where they don't merge."""
+        pairs = left << 32 | right
+        at = np.searchsorted(self.sorted_pairs, pairs)
+        found = self.sorted_pairs[at] == pairs
+        return np.where(found, self.pair_order[np.where(found, at, 0)], len(self.merged_ids))
+
+    def merge_short(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of one length, one word after the other, and where each word's ids begin and end."""
+        parts = self.byte_ids[np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1)]
+        ranks = self.pair_ranks(parts[:, :-1], parts[:, 1:])
+        rows, counts, done = np.arange(len(words)), np.zeros(len(words), np.int64), []
+        while len(rows):
+            width = parts.shape[1]
+            low = ranks.argmin(axis=1) if width > 1 else np.zeros(len(rows), np.int64)
+            rank = ranks[np.arange(len(rows)), low] if width > 1 else np.full(len(rows), len(self.merged_ids))
+            final = rank == len(self.merged_ids)
+            counts[rows[final]] = width
+            done.append((rows[final], parts[final]))
+            rows, parts, ranks, low, rank = rows[~final], parts[~final], ranks[~final], low[~final], rank[~final]
+            if not len(rows):
                 break
-            i = ranks.index(low)
-            del starts[i + 1], ranks[i]
-            if i < len(ranks):
-                ranks[i] = get((word[starts[i]:starts[i + 1]], word[starts[i + 1]:starts[i + 2]]), none)
-            if i:
-                ranks[i - 1] = get((word[starts[i - 1]:starts[i]], word[starts[i]:starts[i + 1]]), none)
-        return [word[a:b] for a, b in zip(starts, starts[1:])]
+            each, column = np.arange(len(rows)), np.arange(width - 1)
+            parts = np.where(column <= low[:, None], parts[:, :-1], parts[:, 1:])
+            parts[each, low] = self.merged_ids[rank]
+            ranks = np.where(column[:-1] < low[:, None], ranks[:, :-1], ranks[:, 1:])
+            for at in (low, low - 1):
+                inside = (at >= 0) & (at < width - 2)
+                r, c = each[inside], at[inside]
+                ranks[r, c] = self.pair_ranks(parts[r, c], parts[r, c + 1])
+        edges = np.concatenate([[0], np.cumsum(counts)])
+        ids = np.empty(edges[-1], np.int32)
+        for rows, parts in done:
+            ids[edges[rows][:, None] + np.arange(parts.shape[1])] = parts
+        return ids, edges
 
     def merge_long(self, word: bytes) -> list[bytes]:
         """The same merges in the same order, with a heap of (rank, start) and links between parts."""
@@ -106,38 +136,59 @@ class BpeCodec:
                 push(previous[i])
         return [word[i:end[i]] for i in range(n) if alive[i]]
 
-    def encode_chunk(self, chunk: str) -> bytes:
-        """Ids of a chunk as little-endian 32-bit integers."""
-        ids = []
-        for piece in PIECES.findall(chunk):
-            word = piece.encode()
-            if word in self.ids and len(word) == 1:
-                ids.append(self.ids[word])
-                continue
-            parts = self.merge_short(word) if len(word) <= SHORT_WORD else self.merge_long(word)
-            ids += [self.ids[p] for p in parts]
-        return np.array(ids, dtype="<i4").tobytes()
-
-    def encode_plain(self, text: str) -> bytes:
-        if UNEVEN_SPACES.search(text):
-            return self.encode_chunk(text)
-        first, *rest = text.split(" ")
-        if len(self.first) + len(self.spaced) > CACHED_CHUNKS:
-            self.first.clear()
-            self.spaced.clear()
-        if first not in self.first:
-            self.first[first] = self.encode_chunk(first)
-        known = self.spaced
-        for chunk in set(rest).difference(known):
-            known[chunk] = self.encode_chunk(" " + chunk)
-        return self.first[first] + b"".join([known[chunk] for chunk in rest])
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a whole text; strings of added tokens in it become those tokens."""
-        parts = self.added_pattern.split(text or "") if self.added_pattern else [text or ""]
-        return np.frombuffer(b"".join(
-            np.array([self.added[p]], dtype="<i4").tobytes() if i % 2 else self.encode_plain(p)
-            for i, p in enumerate(parts) if p), dtype="<i4")
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct pieces, one piece after the other, and where each one's ids begin and end."""
+        raw = [w.encode() for w in words]
+        lengths = np.fromiter(map(len, raw), np.int64, len(raw))
+        ids, counts, order = [], [], []
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            if length <= SHORT_WORD:
+                part, edges = self.merge_short([raw[r] for r in rows])
+                counts.append(np.diff(edges))
+                ids.append(part)
+            else:
+                merged = [self.merge_long(raw[r]) for r in rows]
+                counts.append(np.array(list(map(len, merged))))
+                ids.append(np.array([self.ids[p] for parts in merged for p in parts], np.int32))
+            order.append(rows)
+        if not order:
+            return np.empty(0, np.int32), np.zeros(1, np.int64)
+        edges = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+        return gather(np.concatenate(ids), edges, np.argsort(np.concatenate(order)))
+
+    def encode_batch(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of whole texts, one text after the other, and where each text's ids begin and end.
+
+        Strings of added tokens in a text become those tokens.
+        """
+        chunks: dict[str, int] = {}
+        sequence, counts = [], []
+        for text in texts:
+            before = len(sequence)
+            for part in self.added_pattern.split(text or "") if self.added_pattern else [text or ""]:
+                if part in self.added or UNEVEN_SPACES.search(part):
+                    sequence.append(chunks.setdefault(part, len(chunks)))
+                elif part:
+                    first, *rest = part.replace(" ", "\0 ").split("\0") if "\0" not in part else [part]
+                    sequence.append(chunks.setdefault(first, len(chunks)))
+                    sequence += [chunks.setdefault(c, len(chunks)) for c in rest]
+            counts.append(len(sequence) - before)
+        pieces: dict[str, int] = {}
+        in_chunks, sizes = [], []
+        for chunk in chunks:
+            found = [chunk] if chunk in self.added else PIECES.findall(chunk)
+            in_chunks += [pieces.setdefault(p, len(pieces)) for p in found]
+            sizes.append(len(found))
+        ids, edges = self.encode_words(list(pieces))
+        for token in self.added.keys() & pieces.keys():
+            at = pieces[token]
+            ids = np.concatenate([ids[:edges[at]], [self.added[token]], ids[edges[at + 1]:]])
+            edges = edges - np.where(np.arange(len(edges)) > at, edges[at + 1] - edges[at] - 1, 0)
+        ids, ends = gather(ids, edges, np.array(in_chunks, np.int64))
+        edges = ends[np.concatenate([[0], np.cumsum(np.array(sizes, np.int64))])]
+        ids, ends = gather(ids, edges, np.array(sequence, np.int64))
+        return ids.astype(np.int32), ends[np.concatenate([[0], np.cumsum(np.array(counts, np.int64))])]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode("utf-8", errors="replace")
@@ -161,9 +212,10 @@ def encode_documents(docs: DataFrame, vocabulary: Broadcast, text: str = "text",
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = codec(vocabulary.value)
         for batch in texts:
-            encoded = [bpe.encode(t) for t in batch.to_pylist()]
-            edges = np.cumsum([0, *map(len, encoded)])
-            yield pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.concatenate([*encoded, np.empty(0, "<i4")]), pa.int32()))
+            slices = [bpe.encode_batch(part.to_pylist()) for part in text_slices(batch)]
+            lengths = np.concatenate([np.zeros(1, np.int64), *(np.diff(edges) for _, edges in slices)])
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()),
+                                           pa.array(np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in slices)])))
 
     return docs.withColumn(ids, encode(F.col(text)))
 

@@ -22,7 +22,8 @@ TEXTS = ["", " ", "\n", "a", " a", "a ", "It's  the\tend.\n\n We'll see ", "naï
 
 
 def same(text: str) -> None:
-    ids = CODEC.encode(text)
+    ids, edges = CODEC.encode_batch(["the one before", text])
+    ids = ids[edges[1]:]
     assert ids.tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
     assert CODEC.decode(ids) == LIBRARY.decode(ids.tolist(), skip_special_tokens=False) == text
 
@@ -38,9 +39,10 @@ def test_equals_library_on_random_texts(text):
     same(text)
 
 
-@given(st.binary(max_size=90))
-def test_scan_and_heap_merge_alike(word):
-    assert CODEC.merge_short(word) == CODEC.merge_long(word)
+@given(st.integers(1, 40).flatmap(lambda n: st.lists(st.binary(min_size=n, max_size=n), min_size=1, max_size=5)))
+def test_scan_and_heap_merge_alike(words):
+    ids, edges = CODEC.merge_short(words)
+    assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [[CODEC.ids[p] for p in CODEC.merge_long(w)] for w in words]
 
 
 def test_documents_with_odd_rows(spark):
