@@ -18,12 +18,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echoframe.llm.marks import bit_marks, is_marked
 from echoframe.llm.text import SPACES, read_documents
 from echoframe.session import checkpoint_root, work_dir
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-MARK_WORDS = 1 << 14
+# State on disk; without preallocated files, which take several MB for each of many small partitions.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 SALTS = 16
 
 
@@ -49,36 +52,19 @@ def absorb_arrivals(spark: SparkSession, landing: str, state: str) -> DataFrame:
     rows = spark.readStream.schema(spark.read.parquet(landing).schema).parquet(landing)
     groups = rows.groupBy("digest").agg(
         F.max(F.struct("n_chars", (-F.col("doc_id")).alias("order"), "doc_id", "file")).alias("best"), F.count(F.lit(1)).alias("members"))
-    provider = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         query = (groups.writeStream.format("noop").outputMode("update")
                  .option("checkpointLocation", state).trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, provider)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return spark.read.format("statestore").load(state).select("key.digest", F.col("value.max").alias("best"), F.col("value.count").alias("members"))
 
 
-def hit_marks(groups: DataFrame) -> Column:
-    """A bit array of fixed size with a bit set for each digest of several documents.
-
-    Documents without a set bit have no copies and skip every join.  Where many digests fill
-    the array, more documents take the join; the result stays the same.
-    """
-    slot = F.pmod(F.xxhash64("digest"), F.lit(MARK_WORDS * 64))
-    words = (groups.where("members > 1").groupBy((slot / 64).cast("int").alias("id"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(digest), {MARK_WORDS * 64}) % 64 as int))")).alias("bits")))
-    everywhere = groups.sparkSession.range(MARK_WORDS).join(F.broadcast(words), "id", "left")
-    return everywhere.agg(F.transform(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))), lambda w: w["bits"])).scalar()
-
-
-def is_marked(digest: Column, marks: Column) -> Column:
-    slot = F.pmod(F.xxhash64(digest), F.lit(MARK_WORDS * 64))
-    word = F.get(marks, (slot / 64).cast("int"))
-    return F.call_function("getbit", word, (slot % 64).cast("int")) == 1
-
-
 class Copies(NamedTuple):
     """``verdicts``: one row per document; ``marks``: bits of digests with several documents."""
 
@@ -95,7 +81,7 @@ def find_copies(docs: DataFrame, digest: Column | None = None) -> Copies:
     land_digests(docs, landing, digest)
     landed = spark.read.parquet(landing)
     groups = absorb_arrivals(spark, landing, state).where("members > 1").checkpoint()
-    marks = hit_marks(groups)
+    marks = bit_marks(groups.select("digest"))
 
     hits = docs.select(digest.alias("digest"), bare_text(F.col("text")).alias("body"), F.length(F.coalesce("text", F.lit(""))).alias("n_chars"),
                        "doc_id", F.input_file_name().alias("file")).where(is_marked(F.col("digest"), marks))
