@@ -17,7 +17,7 @@ from echoframe.llm.text import count_words, read_documents
 from echoframe.session import checkpoint_root
 
 MOST_COPIES = 3
-RANK_BUCKETS = 1 << 16
+RANK_BUCKETS = 1 << 12
 
 
 def source_targets(sizes: DataFrame, source: str = "source", size: str = "source_size") -> DataFrame:
