@@ -25,6 +25,8 @@ from echoframe.llm.text import read_documents, text_slices, word_batch
 FEATURES = 1 << 15
 #: Labelled documents used for training at most.
 MOST_LABELLED = 8_000
+#: Texts whose n-grams are counted at once in training; bounds the memory of the driver.
+TOGETHER = 50
 UNDETERMINED = "und"
 FACTORS = np.array([[0x9E3779B1, 0, 0], [0x85EBCA77, 0xC2B2AE3D, 0], [0x27D4EB2F, 0x165667B1, 0x9E3779B1]], np.uint64)
 
@@ -93,10 +95,11 @@ def train(texts: list[str], languages: list[str], passes: int = 3, alpha: float
     """Fit the model; every fifth document only serves to find the temperature."""
     names = sorted(set(languages))
     truth = np.array([names.index(x) for x in languages], np.int64)
-    parts = [document_features(pa.array(texts[i:i + 500], pa.string())) for i in range(0, len(texts), 500)]
-    text = np.concatenate([t + 500 * i for i, (t, _, _) in enumerate(parts)] or [np.empty(0, np.int64)])
-    feature = np.concatenate([f for _, f, _ in parts] or [np.empty(0, np.int64)])
+    parts = [document_features(pa.array(texts[i:i + TOGETHER], pa.string())) for i in range(0, len(texts), TOGETHER)]
+    text = np.concatenate([t + TOGETHER * i for i, (t, _, _) in enumerate(parts)] or [np.empty(0, np.int64)]).astype(np.int32)
+    feature = np.concatenate([f for _, f, _ in parts] or [np.empty(0, np.int64)]).astype(np.int32)
     value = np.concatenate([v for _, _, v in parts] or [np.empty(0)])
+    del parts
     learned = np.arange(len(texts)) % 5 != 4
     idf = np.log((1 + learned.sum()) / (1 + np.bincount(feature[learned[text]], minlength=FEATURES))) + 1
     value = value * idf[feature]
@@ -111,9 +114,13 @@ def train(texts: list[str], languages: list[str], passes: int = 3, alpha: float
         return np.where(np.abs(z[f]) <= penalty[f], 0.0, (np.sign(z[f]) * penalty[f] - z[f]) / ((beta + np.sqrt(n[f])) / alpha + l2))
 
     edges = np.searchsorted(text, np.arange(len(texts) + 1))
-    rows = [(np.append(feature[a:b], FEATURES), np.append(value[a:b], 1.0)) for a, b in zip(edges, edges[1:])]
+
+    def row(i: int) -> tuple[np.ndarray, np.ndarray]:
+        own = slice(edges[i], edges[i + 1])
+        return np.append(feature[own], FEATURES), np.append(value[own], 1.0)
+
     for step in np.tile(np.flatnonzero(learned), passes):
-        f, x = rows[step]
+        f, x = row(step)
         w = weights(f)
         error = softmax(x @ w)
         error[truth[step]] -= 1
@@ -123,7 +130,7 @@ def train(texts: list[str], languages: list[str], passes: int = 3, alpha: float
     w = weights(slice(None))
 
     held = np.flatnonzero(~learned)
-    logits = np.array([rows[i][1] @ w[rows[i][0]] for i in held]).reshape(len(held), len(names))
+    logits = np.array([x @ w[f] for f, x in map(row, held)]).reshape(len(held), len(names))
     loss = lambda t: -np.log(softmax(logits / t)[np.arange(len(held)), truth[held]] + 1e-12).mean() if len(held) else 0.0
     temperature = min(np.geomspace(0.05, 20, 60), key=lambda t: (loss(t), abs(np.log(t))))
     return LanguageModel(names, w[:FEATURES] * idf[:, None] * scale / temperature, w[FEATURES] / temperature)
