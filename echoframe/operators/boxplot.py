@@ -93,7 +93,7 @@ def quantile_bins(df: DataFrame, value: str, bins: int, approx: bool = False,
     rows = attach_scalars(df.where(x.isNotNull()).select(value), edges)
     idx = F.greatest(F.lit(1), F.size(F.filter("_edges", lambda e: e < x)))
     counts = rows.groupBy(idx.cast("int").alias("bin_index")).agg(F.count(F.lit(1)).alias("n"))
-    frame = edges.select(F.posexplode(F.slice("_edges", 2, 1 << 20)).alias("_p", "bin_hi"), "_edges").select(
+    frame = edges.select(F.posexplode(F.slice("_edges", F.lit(2), F.size("_edges"))).alias("_p", "bin_hi"), "_edges").select(
         (F.col("_p") + 1).cast("int").alias("bin_index"), F.col("_edges")[F.col("_p")].alias("bin_lo"), "bin_hi")
     return frame.join(counts, "bin_index", "left").fillna(0, subset=["n"]).select(
         "bin_index", "bin_lo", "bin_hi", "n")

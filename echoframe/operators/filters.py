@@ -12,7 +12,7 @@ from echoframe.operators.quantiles import exact_quantiles
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row table to every row (broadcast hash join on a constant)."""
+    """Attach the columns of a one-row table to every row (a broadcast join whose one side is a single row)."""
     return (df.withColumn("_one", F.lit(1))
             .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
             .drop("_one"))

@@ -68,7 +68,7 @@ def _solver(key_names: list[str], penalty: float):
 
 def spline_trend(df: DataFrame, keys: list[str], x_col: str, y_col: str, knot_spacing: float,
                  penalty: float = 1.0, out_col: str = "trend") -> DataFrame:
-    """Add ``out_col``: the P-spline trend of y on x per key (NULL where x is NULL)."""
+    """Add ``out_col``: the P-spline trend of y on x per key (NULL where x is NULL or the key has no y)."""
     valid = df.where(F.col(x_col).isNotNull())
     span = valid.groupBy(*keys).agg(F.min(x_col).alias("_x0"), F.max(x_col).alias("_x1"))
     span = span.withColumn("_m", (F.floor((F.col("_x1") - F.col("_x0")) / F.lit(knot_spacing)) + 4).cast("long"))
@@ -95,7 +95,7 @@ def spline_trend(df: DataFrame, keys: list[str], x_col: str, y_col: str, knot_sp
     coef = system.groupBy(*keys).applyInPandas(_solver(keys, penalty), schema)
     terms = pts.select(*[c for c in df.columns], "_k", "_b",
                        F.posexplode(F.array_repeat(F.lit(0), 4)).alias("_p", "_z"))
-    terms = terms.withColumn("_j", F.col("_k") + F.col("_p")).join(coef, [*keys, "_j"])
+    terms = terms.withColumn("_j", F.col("_k") + F.col("_p")).join(coef, [*keys, "_j"], "left")
     trend = terms.groupBy(*df.columns).agg(
         F.sum(F.element_at("_b", (F.col("_p") + 1).cast("int")) * F.col("_c")).alias(out_col))
     missing = df.where(F.col(x_col).isNull()).withColumn(out_col, F.lit(None).cast("double"))

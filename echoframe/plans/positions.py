@@ -10,7 +10,7 @@ from echoframe.functions.projection import add_sweref, add_wgs84
 from echoframe.operators.asof import asof_join, fill_by_position, interpolate_join
 from echoframe.plans.common import with_current
 from echoframe.schema import MEASURES
-from echoframe.session import use_utc, work_dir
+from echoframe.session import result_dir, use_utc, work_dir
 from echoframe.sources.tables import (clean_track, coordinate_in_range, load_current_pings, nan_to_null,
                                       read_table, valid_fixes)
 
@@ -184,10 +184,9 @@ def prepared_survey(spark: SparkSession, tables_dir: str, materialize: bool = Tr
 def prepare_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged survey table: written partitioned by UTC date, match rate reported, read back.
 
-    A rerun writes to a new run folder and replaces nothing else; writing
-    to the same path again overwrites it.
+    A rerun on the same input replaces the earlier output.
     """
-    out = work_dir(spark, "prepared_survey")
+    out = result_dir(spark, "prepared_survey", tables_dir)
     merged = write_by_date(prepared_survey(spark, tables_dir, materialize=False), f"{out}/survey", "timestamp")
     match_rate(merged).write.mode("overwrite").parquet(f"{out}/match_rate")
     return merged

@@ -33,13 +33,14 @@ def check_rows(pings: DataFrame, fixes: DataFrame) -> DataFrame:
     """One row per check: check name, rows checked, rows failing, ok.
 
     All counts are single aggregates per table (distinct counts via Spark's
-    distinct aggregation, which pre-aggregates before shuffling).
+    distinct aggregation, which pre-aggregates before shuffling).  Checks of an
+    absent ping column give no row.
     """
     spark = pings.sparkSession
     missing = [c for c in REQUIRED_PING_COLUMNS if c not in pings.columns]
-    p = pings.agg(F.count(F.lit(1)).alias("n"),
-                  F.count_if(F.col("ts").isNull()).alias("ts_null") if "ts" in pings.columns else F.lit(None),
-                  (F.count(F.lit(1)) - F.count_distinct("ping_id")).alias("repeated"))
+    counts = {"ts": ("ts_null", F.count_if(F.col("ts").isNull()) if "ts" not in missing else None),
+              "ping_id": ("repeated", F.count(F.lit(1)) - F.count_distinct("ping_id") if "ping_id" not in missing else None)}
+    p = pings.agg(F.count(F.lit(1)).alias("n"), *[c.alias(name) for name, c in counts.values() if c is not None])
     lat, lon = F.col("lat"), F.col("lon")
     f = fixes.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("ts").isNull()).alias("ts_null"),
                   F.count_if(lat.isNull() | lon.isNull()).alias("coord_null"),
@@ -54,6 +55,8 @@ def check_rows(pings: DataFrame, fixes: DataFrame) -> DataFrame:
               ("fixes_repeated_time", f, "rep_time")]
     out = required
     for name, table, col in checks:
+        if col not in table.columns:  # the column that it checks is absent, which the first check reports
+            continue
         out = out.unionByName(table.select(F.lit(name).alias("check"), F.col("n").cast("bigint").alias("n_rows"),
                                            F.col(col).cast("bigint").alias("n_bad")))
     return out.withColumn("ok", F.col("n_bad") == 0)

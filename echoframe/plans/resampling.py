@@ -10,7 +10,7 @@ from echoframe.operators.ordered import scan_neighbours
 from echoframe.operators.quantiles import exact_quantiles
 from echoframe.operators.resample import BIN, bin_rows, fill_bins, first_valid, last_valid, resample
 from echoframe.plans.common import with_current
-from echoframe.session import use_utc, work_dir
+from echoframe.session import result_dir, use_utc
 from echoframe.sources.tables import load_current_pings
 
 RESAMPLE_MEAN_FILLED_SQL = with_current("""
@@ -144,7 +144,7 @@ def aggregate_working_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     pings = _pings(spark, tables_dir, ["ping_id", "platform", "ts", "depth"])
     table = resample(pings, ["platform"], "ts", "5min", {"depth": F.avg("depth")})
-    path = f"{work_dir(spark, 'working_table')}/table"
+    path = result_dir(spark, "working_table", tables_dir)
     return replace_working_table(table, path)
 
 
@@ -172,6 +172,24 @@ def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         ((F.col(BIN) - F.col("_prev")) / F.lit(MINUTE_US) - 1).cast("bigint").alias("n_missing"))
 
 
+def gap_report_bins(spark: SparkSession, tables_dir: str, widths: tuple[int, ...] = (10, 420, 3600)) -> DataFrame:
+    """Runs of empty bins per platform for each expected bin width in seconds.
+
+    Bins are counted from midnight (UTC) of the platform's first day, without a new start at later midnights.
+    """
+    pings = _pings(spark, tables_dir, ["ping_id", "platform", "ts"]).where(F.col("ts").isNotNull()).select("platform", "ts")
+    first = pings.groupBy("platform").agg(F.unix_micros(F.date_trunc("day", F.min("ts"))).alias("_anchor"))
+    width = F.col("bin_seconds") * F.lit(1_000_000)
+    occupied = (pings.join(first, "platform")
+                .withColumn("bin_seconds", F.explode(F.array(*[F.lit(w).cast("bigint") for w in widths])))
+                .withColumn(BIN, F.col("_anchor") + F.floor((F.unix_micros("ts") - F.col("_anchor")) / width) * width)
+                .select("bin_seconds", "platform", BIN).distinct())
+    with_prev = previous_in_order(occupied, ["bin_seconds", "platform"], BIN).where(F.col(BIN) - F.col("_prev") > width)
+    return with_prev.select(
+        "bin_seconds", "platform", F.timestamp_micros(F.col("_prev") + width).alias("gap_start"), F.timestamp_micros(F.col(BIN)).alias("gap_end"),
+        ((F.col(BIN) - F.col("_prev")) / width - 1).cast("bigint").alias("n_missing"))
+
+
 def previous_in_order(df: DataFrame, keys: list[str], col: str) -> DataFrame:
     """Add ``_prev``: the greatest value of ``col`` strictly below this row's, per key.
 

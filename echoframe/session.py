@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -63,6 +64,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def result_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The folder of a job's result for one input folder: the same in every run, so a rerun replaces it."""
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)
+    return f"{shared.rstrip('/')}/echoframe/{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/echoframe/{name}-{uuid.uuid4().hex[:12]}"
