@@ -23,9 +23,12 @@ from echoframe.llm.text import SPACES, read_documents
 from echoframe.session import checkpoint_root, work_dir
 
 # State on disk; without preallocated files, which take several MB for each of many small partitions.
+# All partitions of an executor share one bounded cache, as each would otherwise keep its own after the stream has ended.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
 SALTS = 16
 
@@ -59,10 +62,10 @@ def absorb_arrivals(spark: SparkSession, landing: str, state: str) -> DataFrame:
         query = (groups.writeStream.format("noop").outputMode("update")
                  .option("checkpointLocation", state).trigger(availableNow=True).start())
         query.awaitTermination()
+        return spark.read.format("statestore").load(state).select("key.digest", F.col("value.max").alias("best"), F.col("value.count").alias("members"))
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-    return spark.read.format("statestore").load(state).select("key.digest", F.col("value.max").alias("best"), F.col("value.count").alias("members"))
 
 
 class Copies(NamedTuple):

@@ -74,7 +74,7 @@ def word_batch(texts: pa.Array, lower: bool = False) -> WordBatch:
     return WordBatch(encoded.indices.to_numpy(), before[edges - edges[0]], encoded.dictionary.to_pylist())
 
 
-def text_slices(texts: pa.Array, size: int = 8 << 20) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, size: int = 2 << 20) -> Iterator[pa.Array]:
     """Cut a batch of texts into slices of about ``size`` bytes; each text stays whole."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
