@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from echoframe.operators.filters import attach_scalars
@@ -11,15 +11,14 @@ from echoframe.operators.quantiles import exact_quantiles
 BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_fliers"]
 
 
-def box_stats(df: DataFrame, keys: list[str], value: str, whis: float = 1.5,
-              tiebreak: Column | None = None) -> tuple[DataFrame, DataFrame]:
+def box_stats(df: DataFrame, keys: list[str], value: str, whis: float = 1.5) -> tuple[DataFrame, DataFrame]:
     """Box-plot numbers per group and the flier rows.
 
     Quartiles are exact (linear interpolation); whiskers are the most
     extreme values inside [q1 − whis·iqr, q3 + whis·iqr]; fliers lie
     outside.  Returns ``(stats, fliers)``; ``fliers`` keeps the input columns.
     """
-    q = exact_quantiles(df, keys, value, [("q1", 0.25), ("median", 0.5), ("q3", 0.75)], tiebreak=tiebreak)
+    q = exact_quantiles(df, keys, value, [("q1", 0.25), ("median", 0.5), ("q3", 0.75)])
     iqr = F.col("q3") - F.col("q1")
     fences = q.withColumns({"_lo": F.col("q1") - whis * iqr, "_hi": F.col("q3") + whis * iqr})
     v = F.col(value)
@@ -67,7 +66,7 @@ def all_equal_width_bins(span: DataFrame, bins: int) -> DataFrame:
 
 
 def quantile_edges(df: DataFrame, value: str, bins: int, approx: bool = False,
-                   accuracy: int = 10000, tiebreak: Column | None = None) -> DataFrame:
+                   accuracy: int = 10000) -> DataFrame:
     """One row with ``_edges``: the distinct 0, 1/bins, …, 1 percentiles of non-null values.
 
     Exact edges interpolate linearly; approximate edges come from a sketch
@@ -81,14 +80,13 @@ def quantile_edges(df: DataFrame, value: str, bins: int, approx: bool = False,
                                           F.percentile_approx(x, inner, accuracy).alias("_mid"))
         edges = F.concat(F.array("_mn"), F.col("_mid"), F.array("_mx"))
         return agg.select(F.array_distinct(F.array_sort(edges)).alias("_edges"))
-    q = exact_quantiles(df, [], value, [(f"_e{i}", p) for i, p in enumerate(probs)], tiebreak=tiebreak)
+    q = exact_quantiles(df, [], value, [(f"_e{i}", p) for i, p in enumerate(probs)])
     return q.select(F.array_distinct(F.array(*[F.col(f"_e{i}") for i in range(len(probs))])).alias("_edges"))
 
 
-def quantile_bins(df: DataFrame, value: str, bins: int, approx: bool = False,
-                  tiebreak: Column | None = None) -> DataFrame:
+def quantile_bins(df: DataFrame, value: str, bins: int, approx: bool = False) -> DataFrame:
     """Counts per quantile bin: bin_index = number of edges strictly below x, at least 1."""
-    edges = quantile_edges(df, value, bins, approx, tiebreak=tiebreak)
+    edges = quantile_edges(df, value, bins, approx)
     x = F.col(value)
     rows = attach_scalars(df.where(x.isNotNull()).select(value), edges)
     idx = F.greatest(F.lit(1), F.size(F.filter("_edges", lambda e: e < x)))

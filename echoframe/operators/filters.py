@@ -76,31 +76,25 @@ def zscore_outlier(df: DataFrame, col: str, z: float = 3.0, name: str = "is_outl
     return attach_scalars(df, moments).withColumn(name, flag).drop("_mean", "_sd")
 
 
-def median_and_mad(df: DataFrame, col: str, tiebreak: Column | None = None) -> DataFrame:
+def median_and_mad(df: DataFrame, col: str) -> DataFrame:
     """One row: exact median and median absolute deviation of non-null ``col``."""
-    med = exact_quantiles(df, [], col, [("_median", 0.5)], tiebreak=tiebreak, count_name="_n1").drop("_n1")
-    dev = attach_scalars(df.select(col, *( [tiebreak.alias("_tbc")] if tiebreak is not None else [])), med)
-    dev = dev.withColumn("_absdev", F.abs(F.col(col) - F.col("_median")))
-    mad = exact_quantiles(dev, [], "_absdev", [("_mad", 0.5)],
-                          tiebreak=F.col("_tbc") if tiebreak is not None else None,
-                          count_name="_n2").drop("_n2")
+    med = exact_quantiles(df, [], col, [("_median", 0.5)], count_name="_n1").drop("_n1")
+    dev = attach_scalars(df.select(col), med).withColumn("_absdev", F.abs(F.col(col) - F.col("_median")))
+    mad = exact_quantiles(dev, [], "_absdev", [("_mad", 0.5)], count_name="_n2").drop("_n2")
     return attach_scalars(med, mad)
 
 
-def modified_zscore_outlier(df: DataFrame, col: str, z: float = 3.5, name: str = "is_outlier",
-                            tiebreak: Column | None = None) -> DataFrame:
+def modified_zscore_outlier(df: DataFrame, col: str, z: float = 3.5, name: str = "is_outlier") -> DataFrame:
     """Flag |0.6745·(v − median)/MAD| > z; NULL values and MAD 0 or NULL flag nothing."""
-    stats = median_and_mad(df, col, tiebreak)
+    stats = median_and_mad(df, col)
     score = F.try_divide(F.lit(0.6745) * (F.col(col) - F.col("_median")), F.col("_mad"))
     flag = F.coalesce((F.col("_mad") > 0) & (F.abs(score) > F.lit(float(z))), F.lit(False))
     return attach_scalars(df, stats).withColumn(name, flag).drop("_median", "_mad")
 
 
-def iqr_outlier(df: DataFrame, col: str, k: float = 1.5, name: str = "is_outlier",
-                tiebreak: Column | None = None) -> DataFrame:
+def iqr_outlier(df: DataFrame, col: str, k: float = 1.5, name: str = "is_outlier") -> DataFrame:
     """Flag values outside [q1 − k·iqr, q3 + k·iqr]; NULL values flag nothing."""
-    q = exact_quantiles(df, [], col, [("_q1", 0.25), ("_q3", 0.75)], tiebreak=tiebreak,
-                        count_name="_nq").drop("_nq")
+    q = exact_quantiles(df, [], col, [("_q1", 0.25), ("_q3", 0.75)], count_name="_nq").drop("_nq")
     iqr = F.col("_q3") - F.col("_q1")
     flag = F.coalesce((F.col(col) < F.col("_q1") - k * iqr) | (F.col(col) > F.col("_q3") + k * iqr),
                       F.lit(False))
@@ -111,27 +105,24 @@ OUTLIER_METHODS = {"zscore": "zscore", "modified_zscore": "modified_zscore",
                    "modified-zscore": "modified_zscore", "mzscore": "modified_zscore", "iqr": "iqr"}
 
 
-def flag_outliers(df: DataFrame, col: str, method: str, threshold: float | None = None,
-                  name: str = "is_outlier", tiebreak: Column | None = None) -> DataFrame:
+def flag_outliers(df: DataFrame, col: str, method: str, threshold: float | None = None, name: str = "is_outlier") -> DataFrame:
     kind = OUTLIER_METHODS.get(method)
     if kind == "zscore":
         return zscore_outlier(df, col, 3.0 if threshold is None else threshold, name)
     if kind == "modified_zscore":
-        return modified_zscore_outlier(df, col, 3.5 if threshold is None else threshold, name, tiebreak)
+        return modified_zscore_outlier(df, col, 3.5 if threshold is None else threshold, name)
     if kind == "iqr":
-        return iqr_outlier(df, col, 1.5 if threshold is None else threshold, name, tiebreak)
+        return iqr_outlier(df, col, 1.5 if threshold is None else threshold, name)
     raise ValueError(f"unknown outlier method {method!r}")
 
 
-def drop_outliers(df: DataFrame, col: str, method: str, threshold: float | None = None,
-                  tiebreak: Column | None = None) -> DataFrame:
+def drop_outliers(df: DataFrame, col: str, method: str, threshold: float | None = None) -> DataFrame:
     """Remove flagged rows; rows with a NULL value stay."""
-    return (flag_outliers(df, col, method, threshold, "_outlier", tiebreak)
+    return (flag_outliers(df, col, method, threshold, "_outlier")
             .where(~F.col("_outlier")).drop("_outlier"))
 
 
-def null_outliers(df: DataFrame, col: str, method: str, threshold: float | None = None,
-                  tiebreak: Column | None = None) -> DataFrame:
+def null_outliers(df: DataFrame, col: str, method: str, threshold: float | None = None) -> DataFrame:
     """Replace flagged values by NULL, keeping the rows (they then count as missing)."""
-    return (flag_outliers(df, col, method, threshold, "_outlier", tiebreak)
+    return (flag_outliers(df, col, method, threshold, "_outlier")
             .withColumn(col, F.when(~F.col("_outlier"), F.col(col))).drop("_outlier"))

@@ -5,124 +5,104 @@ rule of numpy's default ``percentile`` and of SQL ``quantile_cont``): for
 probability p over n values the position is h = p·(n−1) and the result
 v[floor h] + (h − floor h)·(v[ceil h] − v[floor h]).
 
-Groups are first measured.  Groups of bounded size (at most
-``MAX_GATHERED_GROUP`` values) use Spark's exact one-pass ``percentile``
-aggregate.  Larger groups are computed by rank, never by collecting values:
-rows are ranked within their group by a distributed sort
-(:func:`rank_in_groups`), only the rows at the needed positions survive,
-and a tiny aggregate interpolates, so no group, however large, is gathered
-into one task.  Approximate percentiles use Spark's ``percentile_approx``
-sketch (bounded memory, partial aggregation).
+Groups of every size take the same way, and none is gathered or fully
+sorted.  A sketch first gives a narrow bracket of values around each wanted
+position.  Values between two brackets are then moved to the edge of the
+bracket below, which leaves the values at the wanted positions as they are,
+equal values are counted together, and running counts over the few
+different values that remain find the wanted ones.  Approximate percentiles
+use the sketch alone (``percentile_approx``).
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from echoframe.operators.ordered import rank_in_groups
-
 # Percentiles reported by the descriptive statistics, with their column names.
 STAT_PERCENTILES = [("p05", 0.05), ("p25", 0.25), ("median", 0.5), ("p75", 0.75), ("p95", 0.95)]
 
 STAT_COLUMNS = ["count", "mean", "std", "min", "p05", "p25", "median", "p75", "p95", "max", "missing"]
 
 
-def row_tiebreak(df: DataFrame) -> Column:
-    """A deterministic per-row value used to split ties of equal values."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+# Rank error of the sketch behind exact percentiles is below count / BRACKET_ACCURACY; smaller groups are one bracket.
+BRACKET_ACCURACY = 100_000
 
 
-# Largest group whose values may be gathered by Spark's one-pass exact percentile.
-MAX_GATHERED_GROUP = 1_000_000
+def join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join two tables on group keys, where NULL keys are a group too; without keys ``right`` is a single row."""
+    if not keys:
+        return left.join(F.broadcast(right), how=how)
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])
 
 
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    """Row count of the largest group (one small aggregate job)."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c")) if keys else df.agg(F.count(F.lit(1)).alias("_c"))
-    return counts.agg(F.max("_c")).first()[0] or 0
+def _move_to_brackets(v: Column, accuracy: int, count: int) -> Column:
+    """``v`` inside a bracket, else the upper edge of the bracket below, else the lowest edge."""
+    low, high = ([F.col("_edges")[i + at] for i in range(0, 2 * count, 2)] for at in (0, 1))
+    inside = reduce(lambda a, b: a | b, [v.between(lo, hi) for lo, hi in zip(low, high)])
+    nothing = F.lit(None).cast("double")
+    below = F.greatest(nothing, *[F.when(hi < v, hi) for hi in high])
+    return F.when((F.col("_n") < accuracy) | inside, v).otherwise(F.coalesce(below, F.least(nothing, *low)))
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str,
-                    probs: list[tuple[str, float]], tiebreak: Column | None = None,
-                    count_name: str = "n", max_gathered: int = MAX_GATHERED_GROUP) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[tuple[str, float]],
+                    count_name: str = "n", accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """Exact percentiles of non-null ``value`` per group of ``keys``.
 
-    Returns one row per group with at least one value: keys, ``count_name``
-    and one column per (name, probability).  The size of the largest group
-    is checked first: when every group holds at most ``max_gathered``
-    values, Spark's exact ``percentile`` aggregate computes all groups in
-    one pass (its per-group buffer is bounded by that check); otherwise the
-    groups are ranked by a distributed sort and never gathered.
+    Returns one row per group with at least one value (without ``keys``
+    always one row): keys, ``count_name`` and one column per (name,
+    probability).  ``accuracy`` sets how narrow the brackets are, never the
+    result: a bracket spans about 10 / ``accuracy`` of a group's values.
     """
-    tb = tiebreak if tiebreak is not None else row_tiebreak(df)
-    vals = (df.select(*keys, F.col(value).alias("_v"), tb.alias("_tb"))
-            .where(F.col("_v").isNotNull()))
-    if largest_group(vals, keys) <= max_gathered:
-        agg = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name),
-                                      F.percentile(F.col("_v"), [p for _, p in probs]).alias("_q"))
-        return agg.select(*keys, count_name, *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(probs)])
-    ranked = rank_in_groups(vals, keys, ["_v", "_tb"])
-    n1 = F.col("_n") - 1
-    pos = {name: F.lit(float(p)) * n1 for name, p in probs}
-    wanted = reduce(lambda a, b: a | b,
-                    [(F.col("_rank") == F.floor(h)) | (F.col("_rank") == F.ceil(h)) for h in pos.values()])
-    picked = ranked.where(wanted).groupBy(*keys, "_n").agg(
-        *[F.max(F.when(F.col("_rank") == F.floor(h), F.col("_v"))).alias(f"_lo_{name}") for name, h in pos.items()],
-        *[F.max(F.when(F.col("_rank") == F.ceil(h), F.col("_v"))).alias(f"_hi_{name}") for name, h in pos.items()])
-    out = picked.select(
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    edges = [min(1.0, max(0.0, p + side * 4 / accuracy)) for _, p in probs for side in (-1, 1)]
+    brackets = vals.groupBy(*keys).agg(F.count("_v").alias("_n"), F.percentile_approx("_v", edges, accuracy).alias("_edges"))
+    moved = join_groups(vals, brackets, keys).select(*keys, "_n", _move_to_brackets(F.col("_v"), accuracy, len(probs)).alias("_v"))
+    counts = moved.groupBy(*keys, "_n", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    end = F.sum("_c").over(Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    placed = counts.withColumn("_end", end)
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((position < F.col("_end")) & (position >= F.col("_end") - F.col("_c")), F.col("_v")))
+
+    position = {name: F.lit(float(p)) * (F.col("_n") - 1) for name, p in probs}
+    found = placed.groupBy(*keys).agg(
+        F.coalesce(F.max("_n"), F.lit(0)).alias("_n"),
+        *[value_at(F.floor(h)).alias(f"_lo_{name}") for name, h in position.items()],
+        *[value_at(F.ceil(h)).alias(f"_hi_{name}") for name, h in position.items()])
+    return found.select(
         *keys, F.col("_n").alias(count_name),
         *[(F.col(f"_lo_{name}") + (h - F.floor(h)) * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name)
-          for name, h in pos.items()])
-    return out
+          for name, h in position.items()])
 
 
-def unpivot_measures(df: DataFrame, keys: list[str], variables: list[str],
-                     extra: list[str] | None = None) -> DataFrame:
+def unpivot_measures(df: DataFrame, keys: list[str], variables: list[str]) -> DataFrame:
     """Long form ``(keys..., variable, value)``, NULL values kept."""
-    ids = keys + (extra or [])
-    return df.select(*ids, *[F.col(v).cast("double") for v in variables]).unpivot(
-        ids, variables, "variable", "value")
+    return df.select(*keys, *[F.col(v).cast("double") for v in variables]).unpivot(keys, variables, "variable", "value")
 
 
 def describe(df: DataFrame, keys: list[str], variables: list[str],
-             approx: bool = False, accuracy: int = 10000,
-             tiebreak_col: str | None = None, max_gathered: int = MAX_GATHERED_GROUP) -> DataFrame:
+             approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Descriptive statistics per group and variable.
 
     One row per (keys..., variable) with at least one non-null value:
     count, mean, sample std (NULL for one value), min, p05, p25, median,
     p75, p95, max and missing (NULL values).  Percentiles are exact, or with
     ``approx=True`` from a sketch whose rank error is below count/accuracy.
-
-    Exact percentiles come from the same single aggregate as the moments
-    when the largest group is within ``max_gathered`` values (checked by a
-    small count aggregate first), and from the distributed rank otherwise.
     """
-    extra = [tiebreak_col] if tiebreak_col else []
-    long = unpivot_measures(df.select(*keys, *variables, *extra), keys, variables, extra)
+    long = unpivot_measures(df, keys, variables)
     gk = keys + ["variable"]
     v = F.col("value")
-    probs = [p for _, p in STAT_PERCENTILES]
-    base_aggs = [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-                 F.min(v).alias("min"), F.max(v).alias("max"),
-                 F.count_if(v.isNull()).alias("missing")]
+    moments = [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+               F.min(v).alias("min"), F.max(v).alias("max"), F.count_if(v.isNull()).alias("missing")]
     if approx:
-        quant = F.percentile_approx(v, probs, accuracy)
-    elif largest_group(long.where(v.isNotNull()), gk) <= max_gathered:
-        quant = F.percentile(v, probs)
-    else:
-        quant = None
-    if quant is not None:
-        base = long.groupBy(*gk).agg(*base_aggs, quant.alias("_q"))
-        stats = base.select(*gk, "count", "mean", "std", "min", "max", "missing",
-                            *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(STAT_PERCENTILES)])
+        sketch = F.percentile_approx(v, [p for _, p in STAT_PERCENTILES], accuracy).alias("_q")
+        stats = long.groupBy(*gk).agg(*moments, sketch).withColumns(
+            {name: F.col("_q")[i] for i, (name, _) in enumerate(STAT_PERCENTILES)})
     else:
-        base = long.groupBy(*gk).agg(*base_aggs)
-        tb = F.xxhash64(*[F.col(c) for c in gk + extra]) if extra else None
-        q = exact_quantiles(long, gk, "value", STAT_PERCENTILES, tiebreak=tb, count_name="_qn",
-                            max_gathered=0).drop("_qn")
-        stats = base.join(q, gk, "left")
+        stats = join_groups(long.groupBy(*gk).agg(*moments), exact_quantiles(long, gk, "value", STAT_PERCENTILES), gk)
     return stats.where(F.col("count") > 0).select(*gk, *STAT_COLUMNS)

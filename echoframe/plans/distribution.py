@@ -103,7 +103,7 @@ def equal_width_bins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quantile_bins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of current-ping nasc0 in five exact quantile bins, coinciding edges merged."""
     pings = _pings(spark, tables_dir, ["ping_id", "nasc0"])
-    return quantile_bins(pings, "nasc0", 5, tiebreak=F.col("ping_id"))
+    return quantile_bins(pings, "nasc0", 5)
 
 
 def quantile_bins_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def boxplot_fliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boxplot_summary_with_fliers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     pings = _pings(spark, tables_dir, ["ping_id", "platform", "nasc0"])
-    stats, fliers = box_stats(pings, ["platform"], "nasc0", tiebreak=F.col("ping_id"))
+    stats, fliers = box_stats(pings, ["platform"], "nasc0")
     return stats, fliers.select("ping_id", "platform", "nasc0")
 
 
@@ -144,7 +144,7 @@ def boxplot_30min(spark: SparkSession, tables_dir: str) -> DataFrame:
     pings = _pings(spark, tables_dir, ["ping_id", "platform", "ts", "depth"])
     bins = bin_means(pings, "30min", {"y": F.avg("depth")}).where(F.col("y").isNotNull())
     kept = drop_outliers(bins, "y", "zscore", 3.0)
-    stats, _ = box_stats(kept, ["platform"], "y", tiebreak=F.col(BIN))
+    stats, _ = box_stats(kept, ["platform"], "y")
     return stats
 
 
@@ -154,6 +154,5 @@ def boxplot_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     bins = bin_means(pings, "30min", {"y": F.avg("nasc0"), "x": F.avg("depth")}).where(
         F.col("x").isNotNull() & F.col("y").isNotNull())
     binned = equal_width_bins(bins, "x", 5)
-    stats, _ = box_stats(binned, ["bin_index", "bin_lo", "bin_hi"], "y",
-                         tiebreak=F.xxhash64("platform", BIN))
+    stats, _ = box_stats(binned, ["bin_index", "bin_lo", "bin_hi"], "y")
     return stats.select("bin_index", "bin_lo", "bin_hi", *BOX_COLUMNS)

@@ -100,14 +100,13 @@ def outlier_drop_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def outlier_drop_modified_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current pings without nasc0 modified z-score outliers (> 3); NULL nasc0 stays."""
-    return drop_outliers(_current(spark, tables_dir, materialize=True), "nasc0", "modified_zscore", 3.0,
-                         tiebreak=F.col("ping_id"))
+    return drop_outliers(_current(spark, tables_dir, materialize=True), "nasc0", "modified_zscore", 3.0)
 
 
 def outlier_flag_iqr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each current ping with a flag for depth outside the 1.5·IQR fences."""
     pings = _current(spark, tables_dir, ["ping_id", "depth"], materialize=True)
-    return iqr_outlier(pings, "depth", 1.5, "is_outlier", tiebreak=F.col("ping_id")).select(
+    return iqr_outlier(pings, "depth", 1.5, "is_outlier").select(
         "ping_id", "depth", "is_outlier")
 
 

@@ -107,8 +107,7 @@ def resample_multi_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.stddev_samp(v).alias("std"), F.var_samp(v).alias("var"), F.min(v).alias("min"),
         F.max(v).alias("max"), F.sum(v).alias("sum"), last_valid("nasc0", ["ts", "ping_id"]).alias("last"),
         F.count_distinct(v).alias("nunique"))
-    med = exact_quantiles(binned, ["platform", BIN], "nasc0", [("median", 0.5)],
-                          tiebreak=F.col("ping_id"), count_name="_n").drop("_n")
+    med = exact_quantiles(binned, ["platform", BIN], "nasc0", [("median", 0.5)], count_name="_n").drop("_n")
     joined = agg.join(med, ["platform", BIN], "left")
     filled = fill_bins(joined, ["platform"], "1h", zero_fill=["sum", "nunique"])
     return filled.select("platform", "timestamp", "median", "std", "var", "min", "max", "sum", "last", "nunique")

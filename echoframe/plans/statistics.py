@@ -79,7 +79,7 @@ def stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     pings = load_current_pings(spark, tables_dir, ["ping_id"] + MEASURES, materialize=True)
     out = work_dir(spark, "stats_report")
-    describe(pings, [], MEASURES, tiebreak_col="ping_id").write.mode("overwrite").parquet(f"{out}/table")
+    describe(pings, [], MEASURES).write.mode("overwrite").parquet(f"{out}/table")
     stats = spark.read.parquet(f"{out}/table")
     write_stats_text(stats, f"{out}/stats.txt", [])
     return stats
@@ -89,7 +89,7 @@ def descriptive_stats_by_platform(spark: SparkSession, tables_dir: str) -> DataF
     """Statistics of every measurement column per platform."""
     use_utc(spark)
     pings = load_current_pings(spark, tables_dir, ["ping_id", "platform"] + MEASURES, materialize=True)
-    return describe(pings, ["platform"], MEASURES, tiebreak_col="ping_id")
+    return describe(pings, ["platform"], MEASURES)
 
 
 def descriptive_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,11 +100,10 @@ def descriptive_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stats_by_time(df: DataFrame, keys: list[str], variables: list[str], width: str,
-                  approx: bool = False, tiebreak_col: str | None = "ping_id") -> DataFrame:
+                  approx: bool = False) -> DataFrame:
     """Statistics per (keys..., bin start, variable); bins midnight-aligned, rows without time dropped."""
     binned = bin_rows(df, "ts", width).withColumn("timestamp", F.timestamp_micros(F.col(BIN))).drop(BIN)
-    out = describe(binned, keys + ["timestamp"], variables, approx=approx,
-                   tiebreak_col=None if approx else tiebreak_col)
+    out = describe(binned, keys + ["timestamp"], variables, approx=approx)
     return out
 
 

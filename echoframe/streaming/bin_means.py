@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from echoframe.functions.timebins import bin_start
 from echoframe.plans.storage import upsert_into
 from echoframe.sources.tables import nan_to_null
-from echoframe.streaming.common import path_exists, read_files_stream, run_available
+from echoframe.streaming.common import path_exists, read_files_stream, remember, run_available
 
 BIN_WIDTH = "5min"
 
@@ -27,29 +27,37 @@ def stream_bins(spark: SparkSession, landing: str, ping_schema, state: str, bins
                 checkpoint: str, max_files_per_trigger: int = 1) -> None:
     """Maintain the bin table from a stream of ping loads.
 
-    Per micro-batch: the batch is upserted into the keyed state table of
-    current pings (latest ``loaded_at`` per ping_id, bucket-partitioned);
-    the UTC days touched by the batch — the new versions and the versions
-    they replace — are recomputed from that state and written over the
-    bin table's day partitions (dynamic partition overwrite).  Recomputing
-    from state is idempotent, so replays and restarts neither lose nor
-    double-count rows.
+    Per micro-batch, the UTC days that it touches are noted under the batch's
+    number: those of the new versions and of the versions they replace.  Then
+    the batch is upserted into the keyed state table of current pings (latest
+    ``loaded_at`` per ping_id, bucket-partitioned), and the noted days are
+    recomputed from that state and written over the bin table's day partitions
+    (dynamic partition overwrite).  A batch repeated after a failure finds its
+    days again, so replays and restarts neither lose nor double-count rows.  A
+    day that lost its last ping keeps a mark, which :func:`read_bins` leaves out.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
-        new_days = batch.where(F.col("ts").isNotNull()).select(F.to_date("ts").alias("day"))
-        if path_exists(spark, state):
-            ids = batch.select("ping_id").distinct()
-            old_days = (spark.read.parquet(state).join(ids, "ping_id")
-                        .where(F.col("ts").isNotNull()).select(F.to_date("ts").alias("day")))
-            days = new_days.unionByName(old_days).distinct().checkpoint(eager=True)
-        else:
-            days = new_days.distinct().checkpoint(eager=True)
+
+        def touched_days() -> DataFrame:
+            rows = batch.select("ts")
+            if path_exists(spark, state):
+                rows = rows.unionByName(spark.read.parquet(state).join(batch.select("ping_id"), "ping_id", "left_semi").select("ts"))
+            return rows.where(F.col("ts").isNotNull()).select(F.to_date("ts").alias("day")).distinct()
+
+        days = remember(spark, f"{checkpoint}/touched_days/{batch_id}", touched_days)
         upsert_into(spark, state, batch)
         current = spark.read.parquet(state).drop("_bucket")
-        touched = current.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts")).join(days, "day")
-        (bin_table(touched.drop("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(bins))
+        touched = current.withColumn("day", F.to_date("ts")).join(days, "day", "left_semi").drop("day")
+        table = bin_table(touched).checkpoint(eager=True)
+        emptied = days.join(table.select("day"), "day", "left_anti").withColumn("n_pings", F.lit(0).cast("long"))
+        (table.unionByName(emptied, allowMissingColumns=True).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(bins))
 
     run_available(read_files_stream(spark, landing, ping_schema, max_files_per_trigger), handle, checkpoint)
+
+
+def read_bins(spark: SparkSession, bins: str) -> DataFrame:
+    """The bins of all days: ``platform``, ``timestamp``, ``n_pings``, ``depth_mean``, ``nasc0_mean``."""
+    return spark.read.parquet(bins).where("n_pings > 0").drop("day")

@@ -22,13 +22,16 @@ def lowess_naive(x, y, frac=0.1, iterations=3):
                 left += 1
             lo, hi = left, left + k
             radius = max(xs[i] - xs[lo], xs[hi - 1] - xs[i])
+            tied = [j for j in range(lo, hi) if xs[j] == xs[i]]
+            weights = rw[tied] if rw[tied].sum() > 1e-12 else np.ones(len(tied))
+            level = np.average(ys[tied], weights=weights)
             if radius <= 0:
-                fit[i] = ys[i]
+                fit[i] = level
                 continue
             d = np.abs(xs[lo:hi] - xs[i]) / radius
             w = np.where(d < 1, (1 - d ** 3) ** 3, 0.0) * rw[lo:hi]
             if (w > 1e-12).sum() < 2:
-                fit[i] = ys[i]
+                fit[i] = level
                 continue
             w = w / w.sum()
             mx = (w * xs[lo:hi]).sum()

@@ -16,7 +16,7 @@ from echoframe.operators.asof import asof_join, fill_by_position, interpolate_jo
 from echoframe.operators.boxplot import box_stats, equal_width_bins, quantile_bins
 from echoframe.operators.filters import date_range, drop_outliers, iqr_outlier
 from echoframe.operators.ordered import rank_in_groups, rolling_window
-from echoframe.operators.quantiles import describe, exact_quantiles
+from echoframe.operators.quantiles import BRACKET_ACCURACY, describe, exact_quantiles
 from echoframe.operators.resample import BIN, bin_rows, fill_bins
 from echoframe.operators.smoothing import lowess, savgol_smooth
 from echoframe.sources.tables import current_pings
@@ -37,21 +37,24 @@ def test_current_pings_keeps_latest_version_and_nulls_nan(spark):
     assert out[1].depth == 7.0 and out[2].depth is None and len(out) == 2
 
 
-@pytest.mark.parametrize("max_gathered", [0, 1_000_000], ids=["by_rank", "one_pass"])
-def test_exact_quantiles_match_numpy_with_ties_and_a_hot_group(spark, max_gathered):
+@pytest.mark.parametrize("accuracy", [200, 2_000, BRACKET_ACCURACY])
+def test_exact_quantiles_match_numpy_with_ties_and_a_hot_group(spark, accuracy):
     rng = np.random.default_rng(3)
-    hot = rng.integers(0, 5, 3000).astype(float)          # many ties in one large group
-    small = np.array([1.0, 2.0, 3.0, 4.0, 10.0])
-    pdf = pd.DataFrame({"g": ["hot"] * len(hot) + ["small"] * 5, "v": np.concatenate([hot, small])})
-    pdf["id"] = range(len(pdf))
-    df = spark.createDataFrame(pdf)
+    groups = {"ties": rng.integers(0, 5, 3000).astype(float), "spread": rng.lognormal(3, 2, 20_001),
+              "zeros": np.where(rng.random(9_000) < 0.7, 0.0, rng.normal(size=9_000)),
+              None: rng.normal(size=250), "small": np.array([1.0, 2.0, 3.0, 4.0, 10.0])}
+    df = spark.createDataFrame([(g, float(v)) for g, vals in groups.items() for v in vals] + [("empty", None)],
+                               "g string, v double").repartition(7)
     probs = [("p05", 0.05), ("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p95", 0.95)]
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, tiebreak=F.col("id"),
-                                           max_gathered=max_gathered).collect()}
-    for g, vals in [("hot", hot), ("small", small)]:
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy).collect()}
+    assert got.keys() == groups.keys()
+    for g, vals in groups.items():
         for name, p in probs:
             assert getattr(got[g], name) == pytest.approx(np.percentile(vals, p * 100))
     assert [got["small"].p05, got["small"].p95] == pytest.approx([1.2, 8.8])
+    everything = exact_quantiles(df, [], "v", probs, accuracy=accuracy).first()
+    assert everything.p75 == pytest.approx(np.percentile(np.concatenate(list(groups.values())), 75))
+    assert exact_quantiles(df.where("g = 'empty'"), [], "v", probs).collect()[0].asDict() == {"n": 0} | dict.fromkeys(dict(probs))
 
 
 def test_rank_in_groups_is_a_dense_row_number(spark):
@@ -62,10 +65,9 @@ def test_rank_in_groups_is_a_dense_row_number(spark):
         assert (part.sort_values("v")["_rank"].values == np.arange(len(part))).all()
 
 
-@pytest.mark.parametrize("max_gathered", [0, 1_000_000], ids=["by_rank", "one_pass"])
-def test_describe_counts_missing_and_sample_std(spark, max_gathered):
+def test_describe_counts_missing_and_sample_std(spark):
     df = spark.createDataFrame([(1, 1.0), (2, None), (3, 3.0), (4, None)], "id long, depth double")
-    r = describe(df, [], ["depth"], tiebreak_col="id", max_gathered=max_gathered).collect()[0]
+    r = describe(df, [], ["depth"]).collect()[0]
     assert (r["count"], r["missing"], r["mean"]) == (2, 2, 2.0)
     assert r["std"] == pytest.approx(math.sqrt(2.0))
     one = describe(spark.createDataFrame([(1, 5.0)], "id long, depth double"), [], ["depth"]).collect()[0]
@@ -197,10 +199,13 @@ def test_lowess_matches_sequential_version(spark):
         x = np.round(rng.uniform(0, 100, n), 1)
         y = np.sin(x / 10) + rng.normal(0, 0.3, n)
         rows += [(g, i, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))]
+    # More points on one x than a fit takes.
+    rows += [("tied", i, 5.0 if i < 40 else float(i), float(y)) for i, y in enumerate(rng.normal(size=60))]
     rows.append(("a", 10_000, None, 1.0))
     df = spark.createDataFrame(rows, "g string, id long, x double, y double")
     got = lowess(df, ["g"], "x", "y", "id", chunk_rows=64).toPandas()
     assert got.loc[got.id == 10_000, "y_smooth"].isna().all()
+    assert np.ptp(got.loc[(got.g == "tied") & (got.x == 5), "y_smooth"]) < 1e-12
     pdf = pd.DataFrame(rows[:-1], columns=["g", "id", "x", "y"])
     for g, part in pdf.groupby("g"):
         ref = part.y.values if len(part) < 5 else lowess_naive(part.x.values, part.y.values)
