@@ -10,6 +10,7 @@ from echoframe.operators.boxplot import (BOX_COLUMNS, all_equal_width_bins, box_
 from echoframe.operators.filters import drop_outliers
 from echoframe.operators.resample import BIN, bin_rows
 from echoframe.plans.common import with_current
+from echoframe.plans.statistics import STATS_BY_TIME_REPORT_SQL, stats_by_time_report
 from echoframe.session import use_utc
 from echoframe.sources.tables import load_current_pings
 
@@ -156,3 +157,21 @@ def boxplot_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     binned = equal_width_bins(bins, "x", 5)
     stats, _ = box_stats(binned, ["bin_index", "bin_lo", "bin_hi"], "y")
     return stats.select("bin_index", "bin_lo", "bin_hi", *BOX_COLUMNS)
+
+
+# Box-plot numbers of the hourly medians per variable and month.
+STATS_DATASET_MONTHLY_SQL = f"""
+WITH o AS (SELECT variable, CAST(date_trunc('month', timestamp) AS DATE) AS month, median AS v FROM ({STATS_BY_TIME_REPORT_SQL}))
+, q AS (SELECT variable, month, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+               quantile_cont(v, 0.75) AS q3 FROM o GROUP BY variable, month)
+, t AS (SELECT *, v BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside FROM o JOIN q USING (variable, month))
+SELECT variable, month, n, q1, median, q3, min(v) FILTER (inside) AS whisker_lo, max(v) FILTER (inside) AS whisker_hi,
+       count(*) FILTER (NOT inside) AS n_fliers
+FROM t GROUP BY ALL"""
+
+
+def stats_dataset_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the hourly medians of each variable spread in each month: a kept statistics table used as a data set."""
+    hourly = stats_by_time_report(spark, tables_dir)
+    observed = hourly.select("variable", F.trunc(F.to_date("timestamp"), "month").alias("month"), F.col("median").alias("v"))
+    return box_stats(observed, ["variable", "month"], "v")[0]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +72,24 @@ STATS_BY_TIME_REPORT_SQL = with_current("""
 """.format(select=_stats_select("platform, timestamp, ")))
 
 
+# Ten-minute statistics of depth and nasc0 after each outlier rule.
+STATS_BY_TIME_OUTLIER_METHOD_SQL = with_current("""
+, d AS (SELECT ts, depth, nasc0 FROM cur WHERE ts IS NOT NULL)
+, rows AS (SELECT ts, variable, value FROM d UNPIVOT INCLUDE NULLS (value FOR variable IN (depth, nasc0)))
+, s AS (SELECT variable, avg(value) AS mu, stddev_pop(value) AS sd, quantile_cont(value, 0.25) AS q1,
+               quantile_cont(value, 0.5) AS med, quantile_cont(value, 0.75) AS q3 FROM rows GROUP BY variable)
+, m AS (SELECT variable, quantile_cont(abs(value - med), 0.5) AS mad FROM rows JOIN s USING (variable) GROUP BY variable)
+, long AS (SELECT method, time_bucket(INTERVAL 10 MINUTE, ts) AS timestamp, variable,
+                  CASE WHEN method = 'zscore' AND sd > 0 AND abs((value - mu) / sd) > 3 THEN NULL
+                       WHEN method = 'modified_zscore' AND mad > 0 AND abs(0.6745 * (value - med) / mad) > 3 THEN NULL
+                       WHEN method = 'iqr' AND (value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) THEN NULL
+                       ELSE value END AS value
+           FROM rows JOIN s USING (variable) JOIN m USING (variable),
+                (VALUES ('zscore'), ('modified_zscore'), ('iqr')) AS rules(method))
+{select} FROM long GROUP BY method, timestamp, variable HAVING count(value) > 0
+""".format(select=_stats_select("method, timestamp, ")))
+
+
 def stats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every measurement column over all current pings.
 
@@ -103,8 +123,7 @@ def stats_by_time(df: DataFrame, keys: list[str], variables: list[str], width: s
                   approx: bool = False) -> DataFrame:
     """Statistics per (keys..., bin start, variable); bins midnight-aligned, rows without time dropped."""
     binned = bin_rows(df, "ts", width).withColumn("timestamp", F.timestamp_micros(F.col(BIN))).drop(BIN)
-    out = describe(binned, keys + ["timestamp"], variables, approx=approx)
-    return out
+    return describe(binned, keys + ["timestamp"], variables, approx=approx)
 
 
 def stats_by_time_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,6 +135,26 @@ def stats_by_time_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats_by_time(pings, [], ["depth"], "10min")
 
 
+def stats_by_time_outlier_method(spark: SparkSession, tables_dir: str, width: str = "10min",
+                                 limits: dict[str, float] | None = None) -> DataFrame:
+    """Statistics of depth and nasc0 per bin after each outlier rule, to see how far a result depends on the rule.
+
+    ``limits`` names the rules with their thresholds: by default z-score 3,
+    modified z-score 3 and 1.5 interquartile ranges.
+    """
+    use_utc(spark)
+    pings = load_current_pings(spark, tables_dir, ["ping_id", "ts", "depth", "nasc0"], materialize=True)
+    pings = pings.where(F.col("ts").isNotNull())
+    ruled = []
+    for method, limit in (limits or {"zscore": 3.0, "modified_zscore": 3.0, "iqr": 1.5}).items():
+        rows = pings
+        for col in ["depth", "nasc0"]:
+            rows = null_outliers(rows, col, method, limit)
+        ruled.append(rows.withColumn("method", F.lit(method)))
+    together = reduce(DataFrame.unionByName, ruled).checkpoint(eager=True)
+    return stats_by_time(together, ["method"], ["depth", "nasc0"], width)
+
+
 def stats_by_time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly statistics of depth and nasc0 per platform with z-score outliers nulled.
 
