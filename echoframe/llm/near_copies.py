@@ -4,10 +4,15 @@ Every permutation gives two signature values, the smallest and the largest hash
 document's shingles, so 64 permutations fill 32 bands of four values.  Two documents of
 similarity 0.75 share no band in about 5 of a million cases.
 
-Documents that share a band are not paired with each other.  Each group is spanned by the
-links of highest estimated similarity, one less than it has members: if any path of similar
-documents joins two members, the spanning links do too.  Every link is then confirmed on the
-full shingle sets, and groups are the connected components of the confirmed links.
+Documents that share a band are not all paired with each other.  Each group is first spanned by
+the links of highest estimated similarity, one less than it has members, and every link is
+confirmed on the full shingle sets.  This joins most of what belongs together, but an estimate
+can prefer a link that fails to one that holds, and large groups are spanned in parts.
+
+So members of groups that did not become one component are compared again, without estimates.
+Similar documents share one of their rarest shingles: of a document's shingles in a fixed order,
+so many come first that a similar one cannot miss them all.  Pairs of different components that
+share such a shingle are confirmed too.  Groups are the connected components of all confirmed links.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from pyspark.sql.types import BooleanType
 
 from echoframe.llm.components import connected_components
 from echoframe.llm.marks import bit_marks, is_marked
-from echoframe.llm.shingles import PERMUTATIONS, mix, shingle_sets, signatures, sliced_sets
+from echoframe.llm.shingles import PERMUTATIONS, ShingleSets, mix, shingle_sets, signatures, sliced_sets
 from echoframe.llm.text import read_documents
 from echoframe.session import checkpoint_root, shuffle_partitions
 
@@ -33,6 +38,8 @@ LEAST_PERCENT = 75
 LEAST_ESTIMATE = 0.5
 #: Members of a band that one task spans; larger groups are dealt into blocks that share their first members.
 BLOCK, PIVOTS = 2000, 100
+#: Hash buckets in which shingles are counted to order them by rarity; fuller buckets make more pairs and lose none.
+BUCKETS = 1 << 20
 
 
 def sign_documents(docs: DataFrame) -> DataFrame:
@@ -119,14 +126,83 @@ def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(100 * shared >= LEAST_PERCENT * (sizes[:len(left)] + sizes[len(left):] - shared))
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in a table of distinct ``doc_id``, each id once."""
+    return (docs.select("doc_id", "text").where(is_marked(F.col("doc_id"), bit_marks(ids)))
+            .join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def confirmed_links(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    ends = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = (docs.select("doc_id", "text").where(is_marked(F.col("doc_id"), bit_marks(ends)))
-             .join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    texts = texts_of(docs, candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     left, right = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
     return candidates.join(left, "a").join(right, "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
+def unsettled_members(classes: DataFrame, components: DataFrame) -> DataFrame:
+    """``doc_id`` and ``component`` of members of bands that hold three or more documents and several components."""
+    placed = (classes.join(components, F.col("id") == F.col("node"), "left")
+              .select("id", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("band")))
+    mixed = (placed.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("size > 2 AND low < high").select("band"))
+    return placed.join(mixed, "band", "left_semi").select(F.col("id").alias("doc_id"), "component").distinct()
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """Number of documents' shingles in each hash bucket."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for sets in sliced_sets(batch.column(0)):
+                total += np.bincount((sets.hashes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "n"])
+
+    rows = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[rows.bucket.to_numpy(np.int64)] = rows.n.to_numpy(np.int64)
+    return counts
+
+
+def rarest_shingles(sets: ShingleSets, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number and hash of the shingles of which a similar text has at least one, and whether a similar text that is no shorter has one of them already.
+
+    Of n shingles a similar text shares ``LEAST_PERCENT``, and more if it is no shorter: then the union has at least 2n less the shared ones.
+    """
+    sizes = np.diff(sets.edges)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((sets.hashes, counts[(sets.hashes % np.uint64(len(counts))).astype(np.int64)], text))
+    place, size = np.arange(len(text)) - sets.edges[text], sizes[text]
+    first = place <= size + (-LEAST_PERCENT * size) // 100
+    return text[first], sets.hashes[order][first], (place <= size + (-2 * LEAST_PERCENT * size) // (100 + LEAST_PERCENT))[first]
+
+
+def remaining_links(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Distinct pairs of members in different components, all pairs of similar ones among them."""
+    texts = texts_of(docs, members.select("doc_id"))
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(texts))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, start = batch.column(0).to_numpy(), 0
+            for sets in sliced_sets(batch.column(1)):
+                text, hashes, short = rarest_shingles(sets, counts.value)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[start + text]), pa.array(np.diff(sets.edges)[text]), pa.array(hashes.view(np.int64)), pa.array(short)],
+                                                 ["doc_id", "size", "shingle", "short"])
+                start += len(sets.edges) - 1
+
+    rows = texts.mapInArrow(select, "doc_id long, size long, shingle long, short boolean").join(members, "doc_id")
+    # Members of a shingle's largest component are only paired with those outside of it.
+    largest = (rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+               .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1"))
+    rows = rows.join(largest, "shingle").withColumn("outside", F.col("component") != F.col("largest")).drop("largest", "components").checkpoint()
+    shorter = rows.where("short").select("shingle", F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("of_a"), F.col("outside").alias("outside_a"))
+    longer = rows.select("shingle", F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"), "outside")
+    fits = (F.col("of_a") != F.col("of_b")) & (F.col("size_a") <= F.col("size_b")) & (100 * F.col("size_a") >= LEAST_PERCENT * F.col("size_b"))
+    pairs = (shorter.where("outside_a").join(longer, "shingle").where(fits).select("a", "b")
+             .union(shorter.where("NOT outside_a").join(longer.where("outside"), "shingle").where(fits).select("a", "b")))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def group_near_copies(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (smallest id of its group) and ``kept``.
 
@@ -138,9 +214,12 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     known = signed.where("whole IS NOT NULL AND doc_id IS NOT NULL")
     classes = (known.groupBy("whole", "n_shingles").agg(F.min(F.struct("doc_id", "signature", "bands")).alias("first"))
                .select("whole", "n_shingles", F.col("first.doc_id").alias("id"), "first.signature", "first.bands").checkpoint())
-    candidates = candidate_links(classes.dropDuplicates(["id"])).checkpoint()
-    links = confirmed_links(docs.where("doc_id IS NOT NULL"), candidates)
-    components = connected_components(links)
+    named, single = docs.where("doc_id IS NOT NULL"), classes.dropDuplicates(["id"])
+    candidates = candidate_links(single).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    links = confirmed_links(named, candidates).checkpoint()
+    members = unsettled_members(single, connected_components(links)).checkpoint()
+    further = remaining_links(named, members).join(candidates, ["a", "b"], "left_anti").checkpoint()
+    components = connected_components(links.union(confirmed_links(named, further)))
     group_of = (classes.select("whole", "n_shingles", "id").join(components, F.col("id") == F.col("node"), "left")
                 .select("whole", "n_shingles", F.coalesce("component", "id").alias("component_id")))
     alone = F.col("whole").isNull() | F.col("doc_id").isNull()

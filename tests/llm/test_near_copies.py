@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from echoframe.llm import near_copies
 from echoframe.llm.components import connected_components
 from echoframe.llm.near_copies import drop_near_copies, group_documents, group_near_copies
 
@@ -55,6 +56,41 @@ def test_edited_copies_of_one_text_and_odd_rows(spark):
     assert group_near_copies(docs.limit(0)).count() == 0
 
 
+def edited(rng: random.Random, base: list[str], changes: int) -> list[str]:
+    """The words with a run of so many replaced by new ones."""
+    at = rng.randrange(len(base) - changes)
+    return base[:at] + [f"x{rng.randrange(10 ** 9)}" for _ in range(changes)] + base[at + changes:]
+
+
+def test_documents_near_the_threshold_keep_their_true_links(spark):
+    rng, rows = random.Random(1), []
+    for _ in range(30):
+        base = [f"w{rng.randrange(10 ** 9)}" for _ in range(200)]
+        # Of the 40 copies only the first is similar enough to the last text.
+        rows += [base[:26] + edited(rng, base[26:], changes) for changes in [2] + [4] * 39]
+        rows += [[f"x{rng.randrange(10 ** 9)}" for _ in range(21)] + base[21:]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(rows)]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == groups(rows)
+
+
+def test_partners_in_a_large_group_of_one_template_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 5)
+    monkeypatch.setattr(near_copies, "PIVOTS", 1)
+    rng, rows = random.Random(2), []
+    new = lambda n: [f"x{rng.randrange(10 ** 9)}" for _ in range(n)]
+    template = new(152)
+    for _ in range(200):
+        own = new(9)
+        rows += [template + own + new(19), template + new(19) + own]
+    rng.shuffle(rows)
+    rows = [(i, " ".join(words)) for i, words in enumerate(rows)]
+    want = groups(rows)
+    assert len({c for _, c in want.values()}) == 200
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == want
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(200)] + [(1000, i) for i in range(1001, 1100)] + [(5, 5), (2000, 1999)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
