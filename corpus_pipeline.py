@@ -13,8 +13,10 @@ from echoframe.session import work_dir
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in which no language can be identified go."""
+    """Documents in which no language can be identified go; if no language is known to learn from, those without a letter."""
     model = language.fit_language_model(docs, docs.select("doc_id", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs.withColumn("_all", F.struct(*docs.columns)).select("text", "_all"), model)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select("_all.*")
 

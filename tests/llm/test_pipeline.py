@@ -13,6 +13,12 @@ def test_run_and_stages(spark, odd_dir):
     assert {r.doc_id for r in rows} <= {r.doc_id for r in docs.select("doc_id").collect()}
 
 
+def test_readable_documents_stay_without_known_languages(spark, odd_dir):
+    rows = [(1, "Some words", None), (2, "漢字", None), (3, "12 + 3", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in p.drop_unreadable(spark, docs, odd_dir).collect()) == [1, 2]
+
+
 def test_every_stage_takes_odd_rows_and_no_rows(spark, odd_dir):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, "Some words", "en", None, 10), (3, "Some words", "en", None, 10), (4, "word " * 50000, "en", "a", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
