@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoframe.llm.labelled import fold, labelled_sample
+from echoframe.llm.labelled import fold, labelled_sample, single_labels
 from echoframe.llm.text import WordBatch, hash_words, read_documents, text_slices, word_batch
 from echoframe.sources.tables import read_table
 
@@ -105,11 +105,11 @@ class ToxicityModel(NamedTuple):
 def train(texts: list[str], toxic: np.ndarray, shared: np.ndarray) -> ToxicityModel:
     """Count both classes in two thirds of the texts; the rest turns likelihood ratios into probabilities.
 
-    Both classes are counted in equally many texts, so that neither knows more rare words.
+    All these texts are counted; each class has its own total, so the classes may differ in size.
     """
     counted = np.arange(len(texts)) % 3 != 2
     members = [np.flatnonzero(counted & (toxic == label)) for label in (1, 0)]
-    models = [count_class(*word_pairs(word_batch(pa.array([texts[i] for i in own[:min(map(len, members))]], pa.string())))) for own in members]
+    models = [count_class(*word_pairs(word_batch(pa.array([texts[i] for i in own], pa.string())))) for own in members]
     model = ToxicityModel(*models, shared, 1.0, 0.0)
     x = model.compare(pa.array([t for t, c in zip(texts, counted) if not c], pa.string()))
     y = toxic[~counted]
@@ -144,9 +144,15 @@ def shared_counts(docs: DataFrame) -> np.ndarray:
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> ToxicityModel:
-    """Train on ``toxic`` of labels, for at most ``most`` documents; the shared counts come from all documents."""
-    rows = labelled_sample(docs, labels, "toxic", most).orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "label").toPandas()
-    return train(rows.text.tolist(), rows.label.to_numpy(np.int64), backoff_shares(shared_counts(docs)))
+    """Train on ``toxic`` of labels, for at most ``most`` documents, half of them toxic; the shared counts come from all documents.
+
+    Where one class is drawn more sparsely than the other, the probabilities are set back to the classes' true shares.
+    """
+    rows = labelled_sample(docs, labels, "toxic", most, (0, 1)).orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "label").toPandas()
+    model = train(rows.text.tolist(), rows.label.to_numpy(np.int64), backoff_shares(shared_counts(docs)))
+    sizes = {r.label: r["count"] for r in single_labels(labels, "toxic").groupBy("label").count().collect()}
+    ordinary, toxic = (max(sizes.get(c, 0) / (most // 2), 1.0) for c in (0, 1))
+    return model._replace(offset=model.offset + float(np.log(toxic / ordinary)))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

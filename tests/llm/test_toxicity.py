@@ -33,6 +33,15 @@ def test_held_out_labels(spark):
     assert ((got.predicted == 1) == (got.toxic == 1)).all() and ((got.score >= 0.3) == (got.toxic == 1)).all()
 
 
+def test_rare_toxic_labels_are_learned(spark):
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), (F.col("id") % 100 == 0).cast("int").alias("toxic"), F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(40)), lambda i: F.when((F.col("id") % 100 == 0) & (i % 13 == 0), F.lit("vile")).otherwise(
+            F.concat(F.lit("w"), F.pmod(F.hash(F.col("id"), i), F.lit(300)).cast("string")))), " ").alias("text"))
+    model = t.fit_toxicity_model(rows.where("doc_id < 4000"), rows.where("doc_id < 4000").select("doc_id", "toxic"), most=400)
+    got = t.score(rows.where("doc_id >= 4000"), model).toPandas()
+    assert (got.predicted == got.toxic).all()
+
+
 def test_job_and_odd_rows(spark, odd_dir):
     got = t.score_documents(spark, odd_dir).toPandas()
     assert len(got) == 1000 and got.score.between(0, 1).all()
