@@ -79,8 +79,8 @@ def card_pseudonym(value: Column, key: Column) -> Column:
 
 
 def phone_pseudonym(value: Column, key: Column) -> Column:
-    """A leading ``+`` and the country code behind it stay."""
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[^0-9])", 0)
+    """A leading ``+`` and the country code behind it stay, so a number is the same with and without separators."""
+    country = F.regexp_extract(value, COUNTRY, 0)
     national = F.substring(value, F.length(country) + 1, F.length(value))
     return F.concat(country, fill_digits(national, permute_digits(only_digits(national), key)))
 
@@ -137,15 +137,17 @@ class Kind(NamedTuple):
     pseudonym: Callable[[Column, Column], Column]
 
 
-ALONE = r"(?<![0-9A-Za-z_.+=-])"
+ALONE = r"(?<![0-9A-Za-z_.+-])"
+# Country codes have one, two or three digits, and none begins another.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 ENDS = r"(?![0-9A-Za-z_]|[-.][0-9])"
 KINDS = (
     Kind("email", r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", mail_pseudonym),
     Kind("ip", ALONE + r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}" + ENDS, address_pseudonym),
-    Kind("date", ALONE + r"(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4})" + ENDS, date_pseudonym),
-    Kind("card", ALONE + r"(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})" + ENDS, card_pseudonym),
-    Kind("phone", r"(?<![0-9A-Za-z_.+=-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}" + ENDS
-         + r"|(?<![\w+])\+[0-9]{1,3}(?:[ .-][0-9]{2,4}){2,5}" + ENDS, phone_pseudonym),
+    Kind("date", ALONE + r"(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4})(?:(?=T[0-9]{2})|" + ENDS + ")", date_pseudonym),
+    Kind("card", ALONE + r"(?:[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5}|[0-9](?:[ -]?[0-9]){12,18})" + ENDS, card_pseudonym),
+    Kind("phone", ALONE + r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-][0-9]{4}" + ENDS
+         + r"|(?<![\w+])\+[0-9](?:[ ().-]{0,2}[0-9]){7,14}" + ENDS, phone_pseudonym),
 )
 # A text without these has nothing to replace.
 HINT = "[0-9@]"

@@ -46,6 +46,15 @@ def test_formats_stay_and_equal_values_stay_linked(spark):
     assert (r.n_email, r.n_ip, r.n_date, r.n_card, r.n_phone) == (2, 2, 4, 2, 4)
 
 
+def test_common_spellings_are_found(spark):
+    found = {"ip=10.1.2.3": "n_ip", "card=4111111111111111": "n_card", "dob=1990-02-03": "n_date", "at 2024-01-02T10:00:00Z": "n_date",
+             "+14155552671": "n_phone", "+49 151 12345678": "n_phone", "3782 822463 10005": "n_card", "41111 11111 111111": "n_card"}
+    rows = spark.createDataFrame([(t, t) for t in found], "old string, text string")
+    for r in p.pseudonymize(rows, KEY).collect():
+        assert r[found[r.old]] == 1 and r.text != r.old, r
+    assert re.sub(r"\D", "", one(spark, "+1 415 555 2671").text) == re.sub(r"\D", "", one(spark, "+14155552671").text)
+
+
 def test_what_is_not_valid_stays(spark):
     for text in ("4111111111111112", "2023-02-30", "300.1.2.3", "version 1.2.3.4.5", "id=4111111111111111x", "3.14159 and 1,000,000", "a @ b", "", " "):
         r = one(spark, text)
