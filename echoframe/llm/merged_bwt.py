@@ -58,14 +58,14 @@ def equal_strings(shards: list[np.ndarray]) -> list[np.ndarray]:
     starts = np.cumsum([0] + [len(s) for s in shards])
     before = np.concatenate(transforms)
     for _ in range(LENGTH // STEP):
-        by_shard = np.argsort(interleaving.astype(np.uint16), kind="stable")
+        by_shard = stable_order(interleaving)
         symbol = np.empty(len(before), np.int64)
         symbol[by_shard] = before
         order = stable_order(symbol)
         symbol, blocks, interleaving = symbol[order], blocks[order], interleaving[order]
         new = (symbol[1:] != symbol[:-1]) | (blocks[1:] != blocks[:-1])
         blocks = np.concatenate([[0], np.cumsum(new)])
-    in_shards = blocks[np.argsort(interleaving.astype(np.uint16), kind="stable")]
+    in_shards = blocks[stable_order(interleaving)]
     out = []
     for order, start, end in zip(orders, starts, starts[1:]):
         own = np.empty(end - start, np.int64)

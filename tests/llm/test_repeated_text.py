@@ -53,3 +53,9 @@ def test_short_periods_borders_and_odd_rows(spark):
     assert got == stripped(rows)
     nobody = spark.createDataFrame([(None, passage), (None, passage)], "doc_id long, text string")
     assert [r.n_removed for r in remove_repeats(nobody).collect()] == [0, 0] and remove_repeats(nobody.limit(0)).count() == 0
+
+
+def test_equal_strings_of_very_many_texts():
+    texts = [np.frombuffer(b"%023d" % (i // 2), np.uint8) for i in range(70_000)]
+    first = np.array([numbers[0] for numbers in equal_strings(texts)])
+    assert (first[::2] == first[1::2]).all() and len(np.unique(first)) == 35_000
