@@ -37,7 +37,7 @@ def shingle_sets(texts: pa.Array) -> ShingleSets:
     place = np.arange(n) - np.repeat(batch.offsets[:-1], batch.counts)
     left = np.repeat(batch.counts, batch.counts) - place
     rolled = np.zeros(n, np.uint64)
-    for k in range(WINDOW):
+    for k in range(min(WINDOW, n)):
         inside = left[:n - k] > k if k else slice(None)
         shifted = words[k:][inside]
         target = rolled[:n - k]
