@@ -25,8 +25,8 @@ from echoframe.llm.text import read_documents, text_slices, word_batch
 FEATURES = 1 << 15
 #: Labelled documents used for training at most.
 MOST_LABELLED = 8_000
-#: Texts whose n-grams are counted at once in training; bounds the memory of the driver.
-TOGETHER = 50
+#: Bytes of text whose n-grams are counted at once; bounds the memory of a task.
+TOGETHER = 1 << 19
 UNDETERMINED = "und"
 FACTORS = np.array([[0x9E3779B1, 0, 0], [0x85EBCA77, 0xC2B2AE3D, 0], [0x27D4EB2F, 0x165667B1, 0x9E3779B1]], np.uint64)
 
@@ -91,20 +91,18 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def train(texts: list[str], languages: list[str], passes: int = 3, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.002, l2: float = 0.002) -> LanguageModel:
-    """Fit the model; every fifth document only serves to find the temperature."""
+def train(features: list[tuple[np.ndarray, np.ndarray]], languages: list[str], passes: int = 3, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.002,
+          l2: float = 0.002) -> LanguageModel:
+    """Fit the model to features and shares of documents; every fifth document only serves to find the temperature."""
     names = sorted(set(languages))
     truth = np.array([names.index(x) for x in languages], np.int64)
-    parts = [document_features(pa.array(texts[i:i + TOGETHER], pa.string())) for i in range(0, len(texts), TOGETHER)]
-    text = np.concatenate([t + TOGETHER * i for i, (t, _, _) in enumerate(parts)] or [np.empty(0, np.int64)]).astype(np.int32)
-    feature = np.concatenate([f for _, f, _ in parts] or [np.empty(0, np.int64)]).astype(np.int32)
-    value = np.concatenate([v for _, _, v in parts] or [np.empty(0)])
-    del parts
-    learned = np.arange(len(texts)) % 5 != 4
-    idf = np.log((1 + learned.sum()) / (1 + np.bincount(feature[learned[text]], minlength=FEATURES))) + 1
-    value = value * idf[feature]
-    scale = 1 / max(np.sqrt(np.bincount(text, value ** 2, minlength=1)).mean(), 1e-9)
-    value = value * scale
+    learned = np.arange(len(features)) % 5 != 4
+    holders = np.zeros(FEATURES)
+    for (f, _), own in zip(features, learned):
+        if own:
+            holders[f] += 1
+    idf = np.log((1 + learned.sum()) / (1 + holders)) + 1
+    scale = 1 / max(np.mean([np.sqrt(((x * idf[f]) ** 2).sum()) for f, x in features] or [0]), 1e-9)
 
     shape = (FEATURES + 1, len(names))
     z, n, w = np.zeros(shape), np.zeros(shape), np.zeros(shape)
@@ -113,11 +111,9 @@ def train(texts: list[str], languages: list[str], passes: int = 3, alpha: float
     def weights(f: np.ndarray | slice) -> np.ndarray:
         return np.where(np.abs(z[f]) <= penalty[f], 0.0, (np.sign(z[f]) * penalty[f] - z[f]) / ((beta + np.sqrt(n[f])) / alpha + l2))
 
-    edges = np.searchsorted(text, np.arange(len(texts) + 1))
-
     def row(i: int) -> tuple[np.ndarray, np.ndarray]:
-        own = slice(edges[i], edges[i + 1])
-        return np.append(feature[own], FEATURES), np.append(value[own], 1.0)
+        f, x = features[i]
+        return np.append(f.astype(np.int64), FEATURES), np.append(x * idf[f] * scale, 1.0)
 
     for step in np.tile(np.flatnonzero(learned), passes):
         f, x = row(step)
@@ -152,10 +148,11 @@ def predict(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.ndarra
     return [model.languages[b] if r else UNDETERMINED for b, r in zip(best, readable)], np.where(readable, chances.max(axis=1), 1.0)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to documents; columns of these names are replaced.
+def identify(docs: DataFrame, model: LanguageModel, to: str = "language") -> DataFrame:
+    """Add the column ``to``, a struct of ``lang`` and ``score`` (0 to 1), to documents; a column of that name is replaced.
 
-    NULL texts and texts without a letter get ``und``.
+    NULL texts and texts without a letter get ``und`` with score 1, as do all if the model knows no language.
+    Every row is judged by its text alone, so equal texts get equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
@@ -163,17 +160,38 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         here = LanguageModel(*shared.value)
         for texts in batches:
-            found = [predict(here, part) for part in text_slices(texts)]
+            found = [predict(here, part) for part in text_slices(texts, TOGETHER)]
             yield pa.StructArray.from_arrays([pa.array([x for names, _ in found for x in names], pa.string()),
                                               pa.array(np.concatenate([np.empty(0), *(s for _, s in found)]))], ["lang", "score"])
 
-    return docs.withColumn("_found", language("text")).withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+    return docs.withColumn(to, language("text"))
+
+
+def count_features(rows: DataFrame) -> DataFrame:
+    """``doc_id``, ``label`` and the features of a text: numbers of 16 bits and their shares of 32 bits."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for texts in text_slices(batch.column(2), TOGETHER):
+                text, feature, share = document_features(texts)
+                edges = np.searchsorted(text, np.arange(len(texts) + 1))
+                binary = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(start, len(texts)) for k in (0, 1)),
+                                                  binary(feature.astype(np.uint16)), binary(share.astype(np.float32))],
+                                                 ["doc_id", "label", "features", "shares"])
+                start += len(texts)
+
+    return rows.select(F.col("doc_id").cast("string"), "label", "text").mapInArrow(count, "doc_id string, label string, features binary, shares binary")
 
 
 def fit_language_model(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> LanguageModel:
-    """Train on ``text`` of documents and ``lang`` of labels, for at most ``most`` ids."""
-    rows = labelled_sample(docs, labels, "lang", most).orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "label").toPandas()
-    return train(rows.text.tolist(), rows.label.tolist())
+    """Train on ``text`` of documents and ``lang`` of labels, for at most ``most`` ids; without any label the model knows no language.
+
+    Ids with several languages are left out, other repeated rows all count.
+    """
+    rows = count_features(labelled_sample(docs, labels, "lang", most)).orderBy(F.xxhash64("doc_id"), "doc_id", "features", "shares").toArrow()
+    features = [(np.frombuffer(f.as_buffer(), np.uint16), np.frombuffer(x.as_buffer(), np.float32)) for f, x in zip(rows["features"], rows["shares"])]
+    return train(features, rows["label"].to_pylist())
 
 
 def identify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,4 +203,5 @@ def identify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     part = fold(F.col("doc_id"), 4)
     learned = docs.where(part != 2)
     model = fit_language_model(learned, learned.select("doc_id", "lang"))
-    return identify(docs.select("doc_id", (part == 2).alias("held_out"), "text"), model).drop("text")
+    found = identify(docs.select("doc_id", (part == 2).alias("held_out"), "text"), model)
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")

@@ -148,7 +148,7 @@ def unsettled_members(classes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def shingle_counts(texts: DataFrame) -> np.ndarray:
-    """Number of documents' shingles in each hash bucket."""
+    """How common the shingles of each hash bucket are: eight steps for every doubling of their number, one byte each."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
@@ -157,10 +157,11 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["bucket", "n"])
 
-    rows = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(BUCKETS, np.int64)
-    counts[rows.bucket.to_numpy(np.int64)] = rows.n.to_numpy(np.int64)
-    return counts
+    total = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    rows = total.select(F.col("bucket").cast("int"), F.least(F.lit(127), 8 * F.log2("n")).cast("byte").alias("level")).toArrow()
+    levels = np.zeros(BUCKETS, np.int8)
+    levels[rows["bucket"].to_numpy()] = rows["level"].to_numpy()
+    return levels
 
 
 def rarest_shingles(sets: ShingleSets, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -217,9 +218,10 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     named, single = docs.where("doc_id IS NOT NULL"), classes.dropDuplicates(["id"])
     candidates = candidate_links(single).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     links = confirmed_links(named, candidates).checkpoint()
-    members = unsettled_members(single, connected_components(links)).checkpoint()
+    components = connected_components(links)
+    members = unsettled_members(single, components).checkpoint()
     further = remaining_links(named, members).join(candidates, ["a", "b"], "left_anti").checkpoint()
-    components = connected_components(links.union(confirmed_links(named, further)))
+    components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed_links(named, further)))
     group_of = (classes.select("whole", "n_shingles", "id").join(components, F.col("id") == F.col("node"), "left")
                 .select("whole", "n_shingles", F.coalesce("component", "id").alias("component_id")))
     alone = F.col("whole").isNull() | F.col("doc_id").isNull()

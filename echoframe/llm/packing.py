@@ -28,14 +28,33 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 1
 #: Pieces are packed in blocks of about so many bytes or rows; what fills no sequence goes to the next block.
 BLOCK_BYTES, BLOCK_ROWS = 64 << 20, 1 << 17
+#: Words whose ids a task keeps, about 200 MB.
+KNOWN_WORDS = 1_000_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
+class WordEncoder:
+    """Ids of words, which are kept for later texts until there are ``KNOWN_WORDS``."""
+
+    def __init__(self, content: bytes):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_str(content.decode())
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of every word."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        new = [w for w in words if w not in self.known]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        return [self.known[w] for w in words]
+
+
 @lru_cache(maxsize=1)
-def tokenizer(content: bytes):
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-    from tokenizers import Tokenizer
-    return Tokenizer.from_str(content.decode())
+def encoder(content: bytes) -> WordEncoder:
+    return WordEncoder(content)
 
 
 def token_ids(texts: pa.Array, content: bytes, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -44,10 +63,10 @@ def token_ids(texts: pa.Array, content: bytes, end: int) -> tuple[np.ndarray, np
     White space separates words before anything else in the vocabulary's rules, so distinct words are encoded once.
     """
     batch = word_batch(texts)
-    found = [e.ids for e in tokenizer(content).encode_batch(batch.vocabulary, add_special_tokens=False)] + [[end]]
-    word_edges = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
+    found = encoder(content).encode(batch.vocabulary) + [end.to_bytes(4, "little")]
+    word_edges = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)])
     sequence = np.insert(batch.codes.astype(np.int64), batch.offsets[1:], len(found) - 1)
-    ids, ends = gather(np.fromiter((i for ids in found for i in ids), np.uint32, word_edges[-1]), word_edges, sequence)
+    ids, ends = gather(np.frombuffer(b"".join(found), "<u4"), word_edges, sequence)
     return ids, ends[batch.offsets + np.arange(len(batch.offsets))]
 
 
@@ -72,7 +91,7 @@ def cut_documents(docs: DataFrame, vocabulary: Broadcast, capacity: int = CAPACI
                 offsets = np.append(edges[doc] + start, edges[-1]).astype(np.int32) * 4
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(done, len(texts)).take(pa.array(doc)), pa.array(start), pa.array(length), pa.array(tokens[doc]),
-                     pa.BinaryArray.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])],
+                     pa.BinaryArray.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])],
                     ["doc_id", "start", "length", "doc_tokens", "ids"])
                 done += len(texts)
 

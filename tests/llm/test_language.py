@@ -29,10 +29,13 @@ def test_scores_equal_features_times_weights():
 
 
 def test_odd_rows(spark):
-    model = lang.train(["aa ab ba", "xx xy yx"] * 30, ["one", "two"] * 30)
+    labels = [("one", "aa ab ba"), ("two", "xx xy yx")] * 30 + [("two", None), (None, "aa")]
+    known = spark.createDataFrame([(i, t, name) for i, (name, t) in enumerate(labels)], "doc_id long, text string, lang string")
+    model = lang.fit_language_model(known, known)
     docs = spark.createDataFrame([(1, None, 1), (1, "", 1), (2, "123 !?", 1), (None, "ab", 1), (3, "xy " * 100000, 1)], "doc_id long, text string, score int")
     got = lang.identify(docs, model).collect()
-    assert [r.lang_pred for r in got] == ["und", "und", "und", "one", "two"] and all(0 <= r.score <= 1 for r in got)
+    assert [r.language.lang for r in got] == ["und", "und", "und", "one", "two"] and all(0 <= r.language.score <= 1 for r in got)
+    assert [r.score for r in got] == [1] * 5
     assert lang.identify(docs.limit(0), model).count() == 0
     nothing = lang.fit_language_model(docs, docs.select("doc_id", F.lit(None).cast("string").alias("lang")))
-    assert {r.lang_pred for r in lang.identify(docs, nothing).collect()} == {"und"}
+    assert {r.language.lang for r in lang.identify(docs, nothing).collect()} == {"und"}

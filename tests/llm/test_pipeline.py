@@ -16,7 +16,14 @@ def test_run_and_stages(spark, odd_dir):
 def test_readable_documents_stay_without_known_languages(spark, odd_dir):
     rows = [(1, "Some words", None), (2, "漢字", None), (3, "12 + 3", None), (4, None, None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    assert sorted(r.doc_id for r in p.drop_unreadable(spark, docs, odd_dir).collect()) == [1, 2]
+    assert sorted(r.doc_id for r in p.identify_languages(spark, docs, odd_dir).collect()) == [1, 2]
+
+
+def test_missing_languages_are_filled_in(spark, odd_dir):
+    rows = [(i, text, name) for i, (text, name) in enumerate([("aa ab ba", "one"), ("xx xy yx", "two")] * 20 + [("ab aa", None), ("yx", None), ("1 2", "one")])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in p.identify_languages(spark, docs, odd_dir).collect()}
+    assert got == {i: name for i, _, name in rows[:40]} | {40: "one", 41: "two"}
 
 
 def test_every_stage_takes_odd_rows_and_no_rows(spark, odd_dir):
