@@ -12,13 +12,16 @@ from echoframe.llm.text import count_words, read_documents
 from echoframe.session import work_dir
 
 
-def drop_unreadable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in which no language can be identified go; if no language is known to learn from, those without a letter."""
+def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without a known language get the predicted one, and those that can't be read as any go.
+
+    If there is no language to learn from, documents with a letter stay as they are.
+    """
     model = language.fit_language_model(docs, docs.select("doc_id", "lang"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs.withColumn("_all", F.struct(*docs.columns)).select("text", "_all"), model)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("_all.*")
+    found = language.identify(docs, model, to="_language").where(F.col("_language.lang") != language.UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "_language.lang")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
 
 STAGES = [
-    ("language ID", drop_unreadable),
+    ("language ID", identify_languages),
     ("exact dedup", drop_exact_copies),
     ("near dedup", drop_near_copies),
     ("mixing sources", mix),
