@@ -156,3 +156,40 @@ def rolling_window(df: DataFrame, keys: list[str], time_col: str, width_us: int,
              .rangeBetween(-(width_us - 1), 0))
     out = spread.withColumns({k: v.over(frame) for k, v in aggs.items()})
     return out.where(F.col("_own")).drop("_ts", "_own", t)
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, restart: Column | None = None,
+                partitions: int | None = None, name: str = "_sum") -> DataFrame:
+    """Running sum of ``value`` along ``order`` within ``keys``, this row included, beginning anew at rows where ``restart`` is true.
+
+    Sums run inside segments; the open sum at a segment's end goes on to the
+    following ones through the per-segment table.  ``order`` must be a total
+    order and ``value`` not NULL.  ``restart`` is an expression over the row alone.
+    """
+    staged = df.withColumn("_new", F.coalesce(restart, F.lit(False)).cast("long") if restart is not None else F.lit(0).cast("long"))
+    seg = with_segments(staged, keys, order, partitions)
+    inside = _segment_window(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    part = Window.partitionBy(*keys, SEG, "_part")
+    local = seg.withColumn("_part", F.sum("_new").over(inside)).withColumn(
+        name, F.sum(value).over(part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
+    ends = local.groupBy(*keys, SEG, "_part").agg(F.sum(value).alias("_tail")).groupBy(*keys, SEG).agg(
+        F.max(F.struct("_part", "_tail")).alias("_e"))
+    by_segment = Window.partitionBy(*keys).orderBy(SEG)
+    open_sum = F.sum("_e._tail").over(Window.partitionBy(*keys, "_g").orderBy(SEG).rowsBetween(Window.unboundedPreceding, 0))
+    carry = (ends.withColumn("_g", F.sum(F.when(F.col("_e._part") > 0, 1).otherwise(0)).over(by_segment))
+             .withColumn("_open", open_sum)
+             .select(*keys, SEG, F.coalesce(F.lag("_open").over(by_segment), F.lit(0)).alias("_carry")))
+    joined = local.join(carry, [*keys, SEG])
+    return joined.withColumn(name, F.when(F.col("_part") == 0, F.col(name) + F.col("_carry")).otherwise(F.col(name))).drop(
+        "_new", "_part", "_carry", SEG)
+
+
+def previous_row(df: DataFrame, keys: list[str], order: list[str], columns: list[str], name: str = "_previous",
+                 partitions: int | None = None) -> DataFrame:
+    """Add the struct ``name`` with ``columns`` of the row before along ``order`` within ``keys`` (NULL on the first row)."""
+    seg = with_segments(df, keys, order, partitions)
+    row = F.struct(*columns)
+    local = seg.withColumn("_lag", F.lag(row).over(_segment_window(keys).orderBy(*order)))
+    ends = seg.groupBy(*keys, SEG).agg(F.max_by(row, F.struct(*order)).alias("_end"))
+    carry = ends.select(*keys, SEG, F.lag("_end").over(Window.partitionBy(*keys).orderBy(SEG)).alias("_before"))
+    return local.join(carry, [*keys, SEG]).withColumn(name, F.coalesce("_lag", "_before")).drop("_lag", "_before", SEG)
