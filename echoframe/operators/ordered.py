@@ -34,7 +34,10 @@ def with_segments(df: DataFrame, keys: list[str], order: list[str],
 
     The input is kept (memory, then disk) while the range bounds are
     sampled and the segments written, so its upstream plan runs once.
+    Rows that still carry segments of the same keys and order keep them.
     """
+    if SEG in df.columns:
+        return df
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or shuffle_partitions(spark)
@@ -159,37 +162,53 @@ def rolling_window(df: DataFrame, keys: list[str], time_col: str, width_us: int,
 
 
 def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, restart: Column | None = None,
-                partitions: int | None = None, name: str = "_sum") -> DataFrame:
+                partitions: int | None = None, name: str = "_sum", start: str = "_start") -> DataFrame:
     """Running sum of ``value`` along ``order`` within ``keys``, this row included, beginning anew at rows where ``restart`` is true.
 
+    ``start`` is added too: the first ``order`` column of the row where the sum began (NULL before the first restart).
     Sums run inside segments; the open sum at a segment's end goes on to the
     following ones through the per-segment table.  ``order`` must be a total
     order and ``value`` not NULL.  ``restart`` is an expression over the row alone.
     """
-    staged = df.withColumn("_new", F.coalesce(restart, F.lit(False)).cast("long") if restart is not None else F.lit(0).cast("long"))
-    seg = with_segments(staged, keys, order, partitions)
+    new = F.coalesce(restart, F.lit(False)) if restart is not None else F.lit(False)
+    seg = with_segments(df, keys, order, partitions).withColumn("_new", new)
     inside = _segment_window(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    part = Window.partitionBy(*keys, SEG, "_part")
-    local = seg.withColumn("_part", F.sum("_new").over(inside)).withColumn(
-        name, F.sum(value).over(part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)))
-    ends = local.groupBy(*keys, SEG, "_part").agg(F.sum(value).alias("_tail")).groupBy(*keys, SEG).agg(
-        F.max(F.struct("_part", "_tail")).alias("_e"))
+    part = Window.partitionBy(*keys, SEG, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = seg.withColumns({"_part": F.count_if("_new").over(inside), start: F.max(F.when(F.col("_new"), F.col(order[0]))).over(inside)})
+    local = local.withColumn(name, F.sum(value).over(part))
+    ends = (local.groupBy(*keys, SEG, "_part").agg(F.sum(value).alias("_tail"), F.max(start).alias("_from"))
+            .groupBy(*keys, SEG).agg(F.max(F.struct("_part", "_tail", "_from")).alias("_e")))
     by_segment = Window.partitionBy(*keys).orderBy(SEG)
+    before = by_segment.rowsBetween(Window.unboundedPreceding, -1)
     open_sum = F.sum("_e._tail").over(Window.partitionBy(*keys, "_g").orderBy(SEG).rowsBetween(Window.unboundedPreceding, 0))
-    carry = (ends.withColumn("_g", F.sum(F.when(F.col("_e._part") > 0, 1).otherwise(0)).over(by_segment))
-             .withColumn("_open", open_sum)
-             .select(*keys, SEG, F.coalesce(F.lag("_open").over(by_segment), F.lit(0)).alias("_carry")))
+    carry = (ends.withColumn("_g", F.count_if(F.col("_e._part") > 0).over(by_segment)).withColumn("_open", open_sum)
+             .select(*keys, SEG, F.coalesce(F.lag("_open").over(by_segment), F.lit(0)).alias("_carry"), F.max("_e._from").over(before).alias("_from")))
     joined = local.join(carry, [*keys, SEG])
-    return joined.withColumn(name, F.when(F.col("_part") == 0, F.col(name) + F.col("_carry")).otherwise(F.col(name))).drop(
-        "_new", "_part", "_carry", SEG)
+    return joined.withColumns({name: F.when(F.col("_part") == 0, F.col(name) + F.col("_carry")).otherwise(F.col(name)),
+                               start: F.coalesce(start, "_from")}).drop("_new", "_part", "_carry", "_from", SEG)
 
 
 def previous_row(df: DataFrame, keys: list[str], order: list[str], columns: list[str], name: str = "_previous",
-                 partitions: int | None = None) -> DataFrame:
-    """Add the struct ``name`` with ``columns`` of the row before along ``order`` within ``keys`` (NULL on the first row)."""
+                 partitions: int | None = None, keep_segments: bool = False) -> DataFrame:
+    """Add the struct ``name`` with ``columns`` of the row before along ``order`` within ``keys`` (NULL on the first row).
+
+    With ``keep_segments`` the next operator of the same keys and order needs no shuffle of its own.
+    """
     seg = with_segments(df, keys, order, partitions)
     row = F.struct(*columns)
     local = seg.withColumn("_lag", F.lag(row).over(_segment_window(keys).orderBy(*order)))
     ends = seg.groupBy(*keys, SEG).agg(F.max_by(row, F.struct(*order)).alias("_end"))
     carry = ends.select(*keys, SEG, F.lag("_end").over(Window.partitionBy(*keys).orderBy(SEG)).alias("_before"))
-    return local.join(carry, [*keys, SEG]).withColumn(name, F.coalesce("_lag", "_before")).drop("_lag", "_before", SEG)
+    out = local.join(carry, [*keys, SEG]).withColumn(name, F.coalesce("_lag", "_before")).drop("_lag", "_before")
+    return out if keep_segments else out.drop(SEG)
+
+
+def mean_ranks(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Add the rank of ``value`` within ``keys`` from 1; equal values share the mean of their ranks.
+
+    Equal values are counted first, so ranks follow from running counts over different values.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_equal"))
+    summed = running_sum(counts, keys, [value], "_equal")
+    ranks = summed.select(*keys, value, (F.col("_sum") - (F.col("_equal") - 1) / 2).alias(name))
+    return df.join(ranks, [*keys, value])
