@@ -5,15 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from echoframe.functions import expressions
+from echoframe.plans import biomass, raw_files
 from echoframe.sources.coastline import crop_to_box
 from echoframe.sources.constants import resolve_constants
 from echoframe.sources.raw_files import file_manifest, input_key, load_measurements, load_positions, schema_drift
 from echoframe.sources.snapshot import expire_snapshots, read_latest_snapshot, write_snapshot
+from echoframe.sources.tables import current_pings
 
 # Made-up logger files for the test: swapped columns, header repeat, blank line, junk cells.
 RAW = {
@@ -68,6 +71,26 @@ def test_manifest_hashes_and_copies(lines):
     assert key == hashlib.sha256("\n".join(hashes).encode()).hexdigest()
 
 
+def test_every_line_has_one_status(spark, tmp_path):
+    body = RAW["raw/sd-1/A_1.csv"]
+    files = RAW | {"raw/_backup/A_2.csv": body, "raw/sd-1/A_0.csv": body, "raw/_backup/Z.csv": ["time,depth", "", "x,1"], "raw/_backup/Y.csv": ["time,depth", "", "x,1"]}
+    rows = [(name, i + 1, text) for name, lines in files.items() for i, text in enumerate(lines)]
+    spark.createDataFrame(rows, "file_name string, line_no int, line string").write.parquet(str(tmp_path / "sonar_lines.parquet"))
+    got = raw_files.load_with_quarantine(spark, str(tmp_path)).collect()
+    assert len(got) == raw_files.load_measurement_files(spark, str(tmp_path)).count()
+    assert {(r.file_name, r.line_no): r.status for r in got} == {
+        ("raw/sd-1/A_0.csv", 2): "loaded", ("raw/sd-1/A_0.csv", 5): "loaded", ("raw/sd-1/A_0.csv", 6): "bad_time",
+        **{(name, n): "copy" for name in ("raw/sd-1/A_1.csv", "raw/_backup/A_2.csv") for n in (2, 5, 6)},
+        ("raw/sd-1/B_2.txt", 2): "loaded", ("raw/sd-1/B_2.txt", 3): "truncated", ("raw/_backup/A_1.csv", 2): "loaded",
+        ("raw/_backup/Y.csv", 3): "bad_time", ("raw/_backup/Z.csv", 3): "copy"}
+    assert all(r.line == files[r.file_name][r.line_no - 1] for r in got)
+
+
+def test_quarantine_on_odd_files(spark, odd_dir):
+    out = raw_files.quarantine_lines(spark.read.parquet(f"{odd_dir}/sonar_lines.parquet")).cache()
+    assert out.count() == raw_files.load_measurement_files(spark, odd_dir).count() and out.where("status IS NULL").count() == 0
+
+
 def test_constants_resolve_cycles_and_junk(spark):
     rows = [(1, "p", "g", "a", "2"), (2, "p", "g", "b", " g.a ** 3 ** 2 "), (3, "p", "g", "c", "-2 ** 2"),
             (4, "p", "g", "x", "y + 1"), (5, "p", "g", "y", "x * 2"), (6, "p", "g", "u", "missing / 2"),
@@ -84,6 +107,51 @@ def test_expression_rejects_non_arithmetic():
     assert expressions.names(expressions.parse("a + grp.b * a")) == ["a", "grp.b"]
 
 
+def test_constants_are_decimal_numbers_and_any_name(spark):
+    texts = {"a": "007", "b": "0x10", "c": "1_000", "d": "2\n * lambda . if", "if": "3", "e": "2 ** -1 ** 2", "f": "1 > 0", "g": "", "h": "1.5e1 2",
+             "i": "10 ** 400", "j": "-(2)-.5"}
+    rows = [(i, "p", "lambda", name, text) for i, (name, text) in enumerate(texts.items())]
+    got = resolve_constants(spark.createDataFrame(rows, "param_id long, profile string, grp string, name string, expr string")).collect()
+    assert {r.name: r.value for r in got} == dict.fromkeys(texts) | {"a": 7.0, "d": 6.0, "if": 3.0, "e": 0.5, "j": -2.5}
+
+
+@pytest.mark.parametrize("text", ["(a > 1) + 2", "a & b", "a > b > c", "cosh(a)", "log(a, b)", "log a", "(a", "a b", "1..2", "log(a > 1)", "a = 1", "-(a > 1)"])
+def test_expressions_that_make_no_sense_are_refused(text):
+    with pytest.raises(expressions.ExpressionError):
+        expressions.parse(text)
+
+
+def test_columns_equal_numbers(spark):
+    rows = [(x, y) for x in (-3.0, 0.0, 0.5, 2.0, 800.0, None) for y in (-1.0, 0.0, 3.0, None)]
+    texts = ["log(x + 1) / y", "x ** y", "exp(x) - -y", "sqrt(x) * abs(y)", "(x > 0) & (y >= 3) | (x == y)", "floor(x / 2) + ceil(y)", "-x ** 2"]
+    trees = [expressions.parse(t) for t in texts]
+    got = spark.createDataFrame(rows, "x double, y double").select(*[expressions.to_column(t, F.col).alias(f"c{i}") for i, t in enumerate(trees)]).collect()
+    for (x, y), row in zip(rows, got):
+        for tree, value in zip(trees, row):
+            if tree.is_truth:
+                assert value == bool((x or 0) > 0 and y is not None and y >= 3 or x is not None and x == y)
+                continue
+            try:
+                want = expressions.evaluate(tree, {"x": x, "y": y})
+            except (TypeError, ValueError, ArithmeticError):
+                want = None
+            assert value == (want if want is None else pytest.approx(want))
+
+
+def test_calculated_functions_keep_columns(spark, odd_dir):
+    rows = biomass.calculated_functions(spark, odd_dir).collect()
+    pings = {r.ping_id: r for r in current_pings(spark.read.parquet(f"{odd_dir}/pings.parquet")).collect()}
+    assert len(rows) == len(pings)
+    for r in rows:
+        p = pings[r.ping_id]
+        assert r.nasc_log == (pytest.approx(math.log(p.nasc0 + 1)) if p.nasc0 is not None and p.nasc0 > -1 else None)
+        assert r.dense_deep == (p.depth is not None and p.depth > 40 and p.nasc0 is not None and p.nasc0 > 100)
+        assert r.temp_gap == (None if None in (p.temp_water, p.temperature) else pytest.approx(abs(p.temp_water - p.temperature)))
+    for definition in ({"depth": "1"}, {"new": "nothing + 1"}, {"new": "cosh(depth)"}):
+        with pytest.raises(ValueError):
+            biomass.add_calculated(current_pings(spark.read.parquet(f"{odd_dir}/pings.parquet")), definition)
+
+
 def test_coastline_crop_keeps_touching_and_enclosing(spark):
     def feat(fid, geom):
         return (fid, json.dumps({"type": "Feature", "geometry": geom}))
