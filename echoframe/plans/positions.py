@@ -13,6 +13,7 @@ from echoframe.schema import MEASURES
 from echoframe.session import result_dir, use_utc, work_dir
 from echoframe.sources.tables import (clean_track, coordinate_in_range, load_current_pings, nan_to_null,
                                       read_table, valid_fixes)
+from echoframe.sources.versions import replace_table
 
 TOLERANCE_US = 5_000_000
 
@@ -146,7 +147,7 @@ def position_track_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_by_date(df: DataFrame, path: str, ts_col: str) -> DataFrame:
     """Write ``df`` partitioned by the UTC date of ``ts_col`` (overwrite) and read it back."""
-    (df.withColumn("date", F.to_date(ts_col)).sortWithinPartitions("date")
+    (df.withColumn("date", F.to_date(ts_col)).hint("rebalance", F.col("date"))
      .write.mode("overwrite").partitionBy("date").parquet(path))
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
@@ -184,11 +185,11 @@ def prepared_survey(spark: SparkSession, tables_dir: str, materialize: bool = Tr
 def prepare_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged survey table: written partitioned by UTC date, match rate reported, read back.
 
-    A rerun on the same input replaces the earlier output.
+    A rerun on the same input replaces the earlier output; tables read earlier stay readable.
     """
     out = result_dir(spark, "prepared_survey", tables_dir)
-    merged = write_by_date(prepared_survey(spark, tables_dir, materialize=False), f"{out}/survey", "timestamp")
-    match_rate(merged).write.mode("overwrite").parquet(f"{out}/match_rate")
+    merged = replace_table(prepared_survey(spark, tables_dir, materialize=False), f"{out}/survey", date_of="timestamp")
+    replace_table(match_rate(merged), f"{out}/match_rate")
     return merged
 
 

@@ -12,6 +12,7 @@ from echoframe.operators.resample import BIN, bin_rows, fill_bins, first_valid,
 from echoframe.plans.common import with_current
 from echoframe.session import result_dir, use_utc
 from echoframe.sources.tables import load_current_pings
+from echoframe.sources.versions import replace_table
 
 RESAMPLE_MEAN_FILLED_SQL = with_current("""
 , b AS (SELECT platform, time_bucket(INTERVAL 30 MINUTE, ts) AS bin, depth, nasc0, backscatter FROM cur WHERE ts IS NOT NULL)
@@ -138,19 +139,12 @@ def resample_7min_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aggregate_working_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """5-minute mean depth per platform, gap-filled, stored as the new working table.
 
-    The table is written (replacing any previous working table at that
-    location) and the job returns it read back, which also cuts lineage.
+    The table becomes the newest version at its location and the job returns
+    it read back, which also cuts lineage.
     """
     pings = _pings(spark, tables_dir, ["ping_id", "platform", "ts", "depth"])
     table = resample(pings, ["platform"], "ts", "5min", {"depth": F.avg("depth")})
-    path = result_dir(spark, "working_table", tables_dir)
-    return replace_working_table(table, path)
-
-
-def replace_working_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the working table at ``path`` (overwrite) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return replace_table(table, result_dir(spark, "working_table", tables_dir))
 
 
 def gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:

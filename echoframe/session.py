@@ -65,7 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def result_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
-    """The folder of a job's result for one input folder: the same in every run, so a rerun replaces it."""
+    """The folder of a job's result for one input folder: the same in every run, so a rerun adds the version that readers take."""
     shared = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)
     return f"{shared.rstrip('/')}/echoframe/{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
 

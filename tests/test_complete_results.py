@@ -38,7 +38,7 @@ def test_absent_columns_are_reported(spark, odd_dir):
 
 def test_rerun_replaces_the_working_table(spark, odd_dir):
     first, second = (aggregate_working_table(spark, odd_dir) for _ in range(2))
-    folder_of = lambda df: {f.rsplit("/", 1)[0] for f in df.inputFiles()}
+    folder_of = lambda df: {f.rsplit("/version-", 1)[0] for f in df.inputFiles()}
     assert folder_of(first) == folder_of(second) and second.count() > 0
 
 
