@@ -55,6 +55,24 @@ def test_common_spellings_are_found(spark):
     assert re.sub(r"\D", "", one(spark, "+1 415 555 2671").text) == re.sub(r"\D", "", one(spark, "+14155552671").text)
 
 
+def test_neighbouring_dates_stay_dates(spark):
+    days = spark.range(300).select(F.date_format(F.date_add(F.lit("1980-01-01").cast("date"), (F.col("id") * 20).cast("int")), "yyyy-MM-dd").alias("d"))
+    rows = p.pseudonymize(days.select(F.concat_ws(" ", "d", "d").alias("text"), "d"), KEY).collect()
+    for r in rows:
+        first, second = r.text.split(" ")
+        assert first == second and re.fullmatch(r"19\d\d-(0[1-9]|1[0-2])-([0-2]\d|3[01])|2000-\d\d-\d\d", first) and (r.n_date, r.n_card) == (2, 0)
+
+
+def test_names_of_all_languages_and_further_kinds(spark):
+    old = "josé@example.org, jürgen.müller@example.org; DE89 3704 0044 0532 0130 00 = DE89370400440532013000, 2001:db8::ff00:42:8329 and 2001:0DB8:0:0:0:ff00:42:8329, 123-45-6789 on 12/24/1987"
+    r = one(spark, old)
+    assert (r.n_email, r.n_account, r.n_ip6, r.n_ssn, r.n_date) == (2, 2, 2, 1, 1)
+    m = re.fullmatch(r"\w{16}@example.org, \w{16}@example.org; (DE[\d ]+) = (DE\d+), ([\da-f:]{39}) and ([\da-f:]{39}), \d{3}-\d\d-\d{4} on (\d\d)/(\d\d)/(\d{4})", r.text)
+    assert m and m[1].replace(" ", "") == m[2] != "DE89370400440532013000" and int(m[2][4:] + "1314" + m[2][2:4]) % 97 == 1 and m[3] == m[4] and int(m[5]) <= 12
+    for text in ("DE88370400440532013000", "at 10:30:45 or 1:2:3", "std::vector", "1:2:3:4:5:6:7:8:9", "a::b"):
+        assert one(spark, text).text == text
+
+
 def test_what_is_not_valid_stays(spark):
     for text in ("4111111111111112", "2023-02-30", "300.1.2.3", "version 1.2.3.4.5", "id=4111111111111111x", "3.14159 and 1,000,000", "a @ b", "", " "):
         r = one(spark, text)
