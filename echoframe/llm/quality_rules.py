@@ -3,12 +3,15 @@
 Two multinomials over hashed n-grams are estimated, one from trusted documents and one from
 the whole corpus.  A document's score is the mean log ratio of the two over its n-grams, so
 long and short texts compare; documents below a fixed threshold are not kept.  The n-grams
-are pairs of neighbouring word endings: they recur in every topic and language,
-and show symbols, separators and shouting that whole words would scatter over many buckets.
+are pairs of neighbouring words in two reduced forms, which recur in every topic and language where
+whole words would scatter over many buckets: their endings, and their signs, which are all
+characters but small letters, wherever in the word they stand.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,17 +22,26 @@ BUCKETS = 1 << 14
 ENDING = 3
 #: Trusted documents used at most; their ids are broadcast, 8 bytes each.
 MOST_TRUSTED = 20_000
-LEAST_RATIO = -0.4
+LEAST_RATIO = -0.3
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW = 5
 
 
+def signs_of(word: Column) -> Column:
+    """A word without its letters a-z; capitals read ``A`` and digits ``0``."""
+    kept = string.ascii_uppercase + string.digits
+    return F.translate(word, kept + string.ascii_lowercase, "A" * 26 + "0" * 10)
+
+
 def hashed_ngrams(words: Column) -> Column:
-    """Bucket numbers of all pairs of neighbouring word endings, the first word's with a start mark."""
-    endings = F.concat(F.array(F.lit(0)), F.transform(words, lambda w: F.hash(F.substring(w, -ENDING, ENDING))))
-    return bind(endings, lambda e: F.zip_with(F.slice(e, 1, F.size(words)), F.slice(e, 2, F.size(words)),
-                                              lambda a, b: F.pmod(F.hash(a, b), F.lit(BUCKETS))))
+    """Bucket numbers of all pairs of neighbouring words, by their endings and by their signs, the first word's with a start mark."""
+    def pairs(form: Column, seed: int) -> Column:
+        return bind(F.concat(F.array(F.lit(0)), form), lambda e: F.zip_with(
+            F.slice(e, 1, F.size(words)), F.slice(e, 2, F.size(words)), lambda a, b: F.pmod(F.hash(F.lit(seed), a, b), F.lit(BUCKETS))))
+
+    return F.concat(pairs(F.transform(words, lambda w: F.hash(F.substring(w, -ENDING, ENDING))), 1),
+                    pairs(F.transform(words, lambda w: F.hash(signs_of(w))), 2))
 
 
 def bucket_ratios(docs: DataFrame, trusted: Column) -> Column:
@@ -50,7 +62,7 @@ def bucket_ratios(docs: DataFrame, trusted: Column) -> Column:
 def mean_ratio(words: Column, ratios: Column) -> Column:
     """Mean log ratio over a document's n-grams; 0 without words."""
     total = F.aggregate(hashed_ngrams(words), F.lit(0.0), lambda a, g: a + F.get(ratios, g))
-    return F.when(F.size(words) > 0, total / F.size(words)).otherwise(0.0)
+    return F.when(F.size(words) > 0, total / (2 * F.size(words))).otherwise(0.0)
 
 
 def repeated_words(words: Column) -> Column:

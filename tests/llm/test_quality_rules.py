@@ -57,3 +57,15 @@ def test_good_documents_stay_and_bad_ones_go(spark, sf001):
     both = q.rate_documents(spark, sf001).join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
     share = {r.quality: r.kept for r in both}
     assert share[1] > 0.95 and share[0] < 0.1
+
+
+def test_signs_count_wherever_they_stand_in_a_word(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    trusted = q.trusted_documents(labels).withColumn("_trusted", F.lit(True))
+    for moved in ("$3$1$2", "$1$3$2"):
+        rows = docs.withColumn("text", F.regexp_replace("text", r"([A-Za-z])([A-Za-z]*)([#*$%&|<>]+)", moved))
+        ratios = q.bucket_ratios(rows.join(F.broadcast(trusted), "doc_id", "left"), F.col("_trusted"))
+        both = q.apply_rules(rows, ratios).join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
+        share = {r.quality: r.kept for r in both}
+        assert share[1] > 0.95 and share[0] < 0.1
