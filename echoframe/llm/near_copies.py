@@ -29,7 +29,7 @@ from pyspark.sql.types import BooleanType
 from echoframe.llm.components import connected_components
 from echoframe.llm.marks import bit_marks, is_marked
 from echoframe.llm.shingles import PERMUTATIONS, ShingleSets, mix, shingle_sets, signatures, sliced_sets
-from echoframe.llm.text import read_documents
+from echoframe.llm.text import read_documents, row_slices
 from echoframe.session import checkpoint_root, shuffle_partitions
 
 BAND = 4
@@ -119,11 +119,14 @@ def candidate_links(classes: DataFrame) -> DataFrame:
 @F.arrow_udf(BooleanType())
 def similar(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether two texts' full shingle sets overlap by ``LEAST_PERCENT`` of their union."""
-    both = shingle_sets(pa.chunked_array([left, right]).combine_chunks())
-    sets = [both.hashes[a:b] for a, b in zip(both.edges, both.edges[1:])]
-    shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(sets, sets[len(left):])], np.int64)
-    sizes = np.diff(both.edges)
-    return pa.array(100 * shared >= LEAST_PERCENT * (sizes[:len(left)] + sizes[len(left):] - shared))
+    verdicts = [np.empty(0, bool)]
+    for part in row_slices([left, right]):
+        both = shingle_sets(pa.chunked_array(part).combine_chunks())
+        sets, n = [both.hashes[a:b] for a, b in zip(both.edges, both.edges[1:])], len(part[0])
+        shared = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(sets, sets[n:])], np.int64)
+        sizes = np.diff(both.edges)
+        verdicts.append(100 * shared >= LEAST_PERCENT * (sizes[:n] + sizes[n:] - shared))
+    return pa.array(np.concatenate(verdicts))
 
 
 def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:

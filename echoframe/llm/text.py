@@ -76,12 +76,17 @@ def word_batch(texts: pa.Array, lower: bool = False) -> WordBatch:
 
 def text_slices(texts: pa.Array, size: int = 2 << 20) -> Iterator[pa.Array]:
     """Cut a batch of texts into slices of about ``size`` bytes; each text stays whole."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    return (part for part, in row_slices([texts], size))
+
+
+def row_slices(columns: list[pa.Array], size: int = 2 << 20) -> Iterator[list[pa.Array]]:
+    """Cut several columns of texts alike, into slices of about ``size`` bytes together; each row stays whole."""
+    ends = np.cumsum(sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns))
     start = 0
-    while start < len(texts):
+    while start < len(ends):
         stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, side="right"))
         stop = max(stop, start + 1)
-        yield texts.slice(start, stop - start)
+        yield [c.slice(start, stop - start) for c in columns]
         start = stop
 
 
