@@ -212,7 +212,7 @@ def encode_documents(docs: DataFrame, vocabulary: Broadcast, text: str = "text",
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = codec(vocabulary.value)
         for batch in texts:
-            slices = [bpe.encode_batch(part.to_pylist()) for part in text_slices(batch)]
+            slices = [bpe.encode_batch(part.to_pylist()) for part in text_slices(batch, 1 << 20)]
             lengths = np.concatenate([np.zeros(1, np.int64), *(np.diff(edges) for _, edges in slices)])
             yield pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()),
                                            pa.array(np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in slices)])))

@@ -5,13 +5,11 @@ the whole corpus.  A document's score is the mean log ratio of the two over its
 long and short texts compare; documents below a fixed threshold are not kept.  The n-grams
 are pairs of neighbouring words in two reduced forms, which recur in every topic and language where
 whole words would scatter over many buckets: their endings, and their signs, which are all
-characters but small letters, wherever in the word they stand.
+characters but a-z and 0-9, wherever in the word they stand.
 """
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,16 +20,15 @@ BUCKETS = 1 << 14
 ENDING = 3
 #: Trusted documents used at most; their ids are broadcast, 8 bytes each.
 MOST_TRUSTED = 20_000
-LEAST_RATIO = -0.3
+LEAST_RATIO = -0.15
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW = 5
 
 
-def signs_of(word: Column) -> Column:
-    """A word without its letters a-z; capitals read ``A`` and digits ``0``."""
-    kept = string.ascii_uppercase + string.digits
-    return F.translate(word, kept + string.ascii_lowercase, "A" * 26 + "0" * 10)
+def signs_of(words: Column) -> Column:
+    """All words without a-z and 0-9, those left empty included."""
+    return F.split(F.regexp_replace(F.array_join(words, " "), "[a-z0-9]+", ""), " ")
 
 
 def hashed_ngrams(words: Column) -> Column:
@@ -41,7 +38,7 @@ def hashed_ngrams(words: Column) -> Column:
             F.slice(e, 1, F.size(words)), F.slice(e, 2, F.size(words)), lambda a, b: F.pmod(F.hash(F.lit(seed), a, b), F.lit(BUCKETS))))
 
     return F.concat(pairs(F.transform(words, lambda w: F.hash(F.substring(w, -ENDING, ENDING))), 1),
-                    pairs(F.transform(words, lambda w: F.hash(signs_of(w))), 2))
+                    pairs(F.transform(signs_of(words), lambda w: F.hash(w)), 2))
 
 
 def bucket_ratios(docs: DataFrame, trusted: Column) -> Column:
