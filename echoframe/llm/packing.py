@@ -11,6 +11,7 @@ for as long as there are enough pieces of these lengths.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from echoframe.llm.bpe import gather, share_vocabulary
+from echoframe.llm.bpe import byte_symbols, gather, share_vocabulary
 from echoframe.llm.text import read_documents, text_slices, word_batch
 
 CAPACITY = 2048
@@ -30,26 +31,47 @@ END_OF_DOCUMENT = 1
 BLOCK_BYTES, BLOCK_ROWS = 64 << 20, 1 << 17
 #: Words whose ids a task keeps, about 200 MB.
 KNOWN_WORDS = 1_000_000
+# Words of printable ASCII and accented Latin letters, and the pieces that are encoded on their own.
+LATIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+LATIN_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 class WordEncoder:
-    """Ids of words, which are kept for later texts until there are ``KNOWN_WORDS``."""
+    """Ids of words, which are kept for later texts until there are ``KNOWN_WORDS``.
+
+    Words of Latin letters are cut into the vocabulary's pieces here, as most of these are known from
+    other words; the library's model merges the rest.  All other words go through the library as a whole.
+    """
 
     def __init__(self, content: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(content.decode())
+        self.model = self.tokenizer.model
+        self.symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def merge(self, piece: str) -> bytes:
+        found = self.pieces[piece] = np.array([t.id for t in self.model.tokenize("".join(map(self.symbols.__getitem__, piece.encode())))], "<u4").tobytes()
+        return found
 
     def encode(self, words: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of every word."""
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) + len(self.pieces) > KNOWN_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [self.known[w] for w in words]
+            self.pieces.clear()
+        known, pieces, others = self.known, self.pieces, []
+        for word in words:
+            if word not in known:
+                if LATIN.fullmatch(word) and "<|" not in word:
+                    known[word] = b"".join([pieces.get(p) or self.merge(p) for p in LATIN_PIECES.findall(word.lower())])
+                else:
+                    others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[word] = np.array(found.ids, "<u4").tobytes()
+        return [known[w] for w in words]
 
 
 @lru_cache(maxsize=1)

@@ -25,6 +25,14 @@ def ids_of(text: str | None) -> list[int]:
     return LIBRARY.encode(text or "", add_special_tokens=False).ids + [1]
 
 
+def test_latin_words_equal_library():
+    letters = [chr(c) for c in range(0x21, 0x100)]
+    words = [a + b + c for a in letters for b in ("", "'s", "É", "7", "<|") for c in ("", "x", ",")] + ["it'll'd", "L'été", "STRASSE'T", "a<|endoftext|>", "12ab34"]
+    with open(PATH, "rb") as file:
+        found = packing.WordEncoder(file.read()).encode(words)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [LIBRARY.encode(w, add_special_tokens=False).ids for w in words]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(st.one_of(st.sampled_from(" \n\tabet'sl.1ẹ́́"), st.characters(exclude_categories=["Cs", "Cn"]))), min_size=1))
 def test_ids_equal_library(texts):
