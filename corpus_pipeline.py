@@ -36,7 +36,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sources take their target share of words; documents taken twice are there twice."""
-    return mixing.repeat_copies(mixing.mix_sources(docs, count_words(F.col("text")))).select(docs.columns)
+    own = {c: f"_own_{c}" for c in ("size", "source_size", "target", "copies") if c in docs.columns}
+    mixed = mixing.repeat_copies(mixing.mix_sources(docs.withColumnsRenamed(own), count_words(F.col("text"))))
+    return mixed.select([F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
