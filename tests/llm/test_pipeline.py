@@ -26,6 +26,12 @@ def test_missing_languages_are_filled_in(spark, odd_dir):
     assert got == {i: name for i, _, name in rows[:40]} | {40: "one", 41: "two"}
 
 
+def test_mixing_keeps_own_columns(spark, odd_dir):
+    docs = spark.createDataFrame([(i, "some words here", "a", -i, "own") for i in range(9)], "doc_id long, text string, source string, size long, target string")
+    rows = p.mix(spark, docs, odd_dir).collect()
+    assert rows and all((r.size, r.target) == (-r.doc_id, "own") for r in rows)
+
+
 def test_every_stage_takes_odd_rows_and_no_rows(spark, odd_dir):
     rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, "Some words", "en", None, 10), (3, "Some words", "en", None, 10), (4, "word " * 50000, "en", "a", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
