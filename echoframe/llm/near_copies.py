@@ -11,8 +11,9 @@ can prefer a link that fails to one that holds, and large groups are spanned in
 
 So members of groups that did not become one component are compared again, without estimates.
 Similar documents share one of their rarest shingles: of a document's shingles in a fixed order,
-so many come first that a similar one cannot miss them all.  Pairs of different components that
-share such a shingle are confirmed too.  Groups are the connected components of all confirmed links.
+so many come first that a similar one cannot miss them all.  A document is compared with every
+larger component that shares such a shingle, with all its members at once, and one similar member
+joins the two.  Groups are the connected components of all confirmed links.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -40,6 +41,8 @@ LEAST_ESTIMATE = 0.5
 BLOCK, PIVOTS = 2000, 100
 #: Hash buckets in which shingles are counted to order them by rarity; fuller buckets make more pairs and lose none.
 BUCKETS = 1 << 20
+#: Shingles that a task compares on each side.
+PART_SHINGLES = 1 << 18
 
 
 def sign_documents(docs: DataFrame) -> DataFrame:
@@ -142,12 +145,12 @@ def confirmed_links(docs: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def unsettled_members(classes: DataFrame, components: DataFrame) -> DataFrame:
-    """``doc_id`` and ``component`` of members of bands that hold three or more documents and several components."""
+    """``doc_id``, ``n_shingles`` and ``component`` of members of bands that hold three or more documents and several components."""
     placed = (classes.join(components, F.col("id") == F.col("node"), "left")
-              .select("id", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("band")))
+              .select("id", "n_shingles", F.coalesce("component", "id").alias("component"), F.explode("bands").alias("band")))
     mixed = (placed.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
              .where("size > 2 AND low < high").select("band"))
-    return placed.join(mixed, "band", "left_semi").select(F.col("id").alias("doc_id"), "component").distinct()
+    return placed.join(mixed, "band", "left_semi").select(F.col("id").alias("doc_id"), "n_shingles", "component").distinct()
 
 
 def shingle_counts(texts: DataFrame) -> np.ndarray:
@@ -180,10 +183,9 @@ def rarest_shingles(sets: ShingleSets, counts: np.ndarray) -> tuple[np.ndarray,
     return text[first], sets.hashes[order][first], (place <= size + (-2 * LEAST_PERCENT * size) // (100 + LEAST_PERCENT))[first]
 
 
-def remaining_links(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Distinct pairs of members in different components, all pairs of similar ones among them."""
-    texts = texts_of(docs, members.select("doc_id"))
-    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(texts))
+def foreign_components(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Members (``doc_id``, ``component``) and larger components (``other``) that may hold a similar text: both have one of their rarest shingles."""
+    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,17 +196,79 @@ def remaining_links(docs: DataFrame, members: DataFrame) -> DataFrame:
                                                  ["doc_id", "size", "shingle", "short"])
                 start += len(sets.edges) - 1
 
-    rows = texts.mapInArrow(select, "doc_id long, size long, shingle long, short boolean").join(members, "doc_id")
-    # Members of a shingle's largest component are only paired with those outside of it.
-    largest = (rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
-               .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("components")).where("components > 1"))
-    rows = rows.join(largest, "shingle").withColumn("outside", F.col("component") != F.col("largest")).drop("largest", "components").checkpoint()
-    shorter = rows.where("short").select("shingle", F.col("doc_id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("of_a"), F.col("outside").alias("outside_a"))
-    longer = rows.select("shingle", F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"), "outside")
-    fits = (F.col("of_a") != F.col("of_b")) & (F.col("size_a") <= F.col("size_b")) & (100 * F.col("size_a") >= LEAST_PERCENT * F.col("size_b"))
-    pairs = (shorter.where("outside_a").join(longer, "shingle").where(fits).select("a", "b")
-             .union(shorter.where("NOT outside_a").join(longer.where("outside"), "shingle").where(fits).select("a", "b")))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    home = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    home = members.join(home, "component").select("doc_id", F.struct("n", "component").alias("home"))
+    rows = texts.mapInArrow(select, "doc_id long, size long, shingle long, short boolean").join(home, "doc_id").checkpoint()
+    in_short = F.when(F.col("short"), F.col("size"))
+    held = rows.groupBy("shingle", F.col("home").alias("other")).agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.min(in_short).alias("least_short"), F.max(in_short).alias("most_short"))
+    # Similar texts differ little in size, and the shorter one has the shingle among its very rarest.
+    as_shorter = F.col("short") & (F.col("size") <= F.col("most")) & (LEAST_PERCENT * F.col("least") <= 100 * F.col("size"))
+    as_longer = (F.col("least_short") <= F.col("size")) & (LEAST_PERCENT * F.col("size") <= 100 * F.col("most_short"))
+    return (rows.join(held, "shingle").where((F.col("home") < F.col("other")) & (as_shorter | F.coalesce(as_longer, F.lit(False))))
+            .select("doc_id", F.col("home.component").alias("component"), F.col("other.component").alias("other")).distinct())
+
+
+def text_sets(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and the sorted shingle hashes of each text as bytes."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for sets in sliced_sets(batch.column(1)):
+                packed = pa.array([sets.hashes[a:b].tobytes() for a, b in zip(sets.edges, sets.edges[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(packed)), packed], ["doc_id", "shingles"])
+                start += len(packed)
+
+    return texts.mapInArrow(pack, "doc_id long, shingles binary")
+
+
+def joined_components(outside: pa.Table, inside: pa.Table) -> pa.Table:
+    """Pairs of components of which a text from outside is similar to one inside; all texts inside are of one component."""
+    found = set()
+    if len(outside) and len(inside):
+        sets = [np.frombuffer(s, np.uint64) for s in inside["shingles"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        hashes = np.concatenate(sets)
+        order = np.argsort(hashes)
+        hashes, owner = hashes[order], np.repeat(np.arange(len(sets)), sizes)[order]
+        for component, packed in zip(outside["component"].to_pylist(), outside["shingles"]):
+            if component not in found:
+                own = np.frombuffer(packed.as_py(), np.uint64)
+                first = np.searchsorted(hashes, own)
+                times = np.searchsorted(hashes, own, "right") - first
+                at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+                shared = np.bincount(owner[at], minlength=len(sets))
+                if (100 * shared >= LEAST_PERCENT * (len(own) + sizes - shared)).any():
+                    found.add(component)
+    return pa.table({"a": pa.array(sorted(found), pa.int64()), "b": pa.array(inside["component"].to_pylist()[:1] * len(found), pa.int64())})
+
+
+def component_links(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs of components, ``a`` and ``b``, that similar members join.
+
+    A text is compared with a whole component at once instead of being paired with its members.
+    Both sides are dealt into parts of about ``PART_SHINGLES``, so no task holds a large component.
+    """
+    texts = texts_of(docs, members.select("doc_id"))
+    pairs = foreign_components(texts, members).checkpoint()
+    sizes, parts = members.select("doc_id", "n_shingles"), F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int")
+    dealt = (pairs.join(sizes, "doc_id").groupBy("other").agg(parts.alias("outer"))
+             .join(members.groupBy(F.col("component").alias("other")).agg(parts.alias("inner")), "other").checkpoint())
+    involved = pairs.select("doc_id").union(members.join(dealt, F.col("component") == F.col("other"), "left_semi").select("doc_id")).distinct()
+    sets = text_sets(texts.join(involved, "doc_id", "left_semi")).checkpoint()
+
+    def part(of: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(of)).cast("int").alias(f"{of}_part")
+
+    def every(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1)).alias(f"{of}_part")
+
+    outside = pairs.join(dealt, "other").select("doc_id", "component", "other", part("outer"), every("inner")).join(sets, "doc_id")
+    inside = (members.join(dealt, F.col("component") == F.col("other"))
+              .select("doc_id", "component", "other", part("inner"), every("outer")).join(sets, "doc_id"))
+    inside = inside.toDF(*inside.columns)  # columns of its own, as both sides come from the same tables
+    key = ["other", "outer_part", "inner_part"]
+    return outside.groupBy(*key).cogroup(inside.groupBy(*key)).applyInArrow(joined_components, "a long, b long")
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
@@ -223,8 +287,8 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     links = confirmed_links(named, candidates).checkpoint()
     components = connected_components(links)
     members = unsettled_members(single, components).checkpoint()
-    further = remaining_links(named, members).join(candidates, ["a", "b"], "left_anti").checkpoint()
-    components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed_links(named, further)))
+    further = component_links(named, members)
+    components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(further))
     group_of = (classes.select("whole", "n_shingles", "id").join(components, F.col("id") == F.col("node"), "left")
                 .select("whole", "n_shingles", F.coalesce("component", "id").alias("component_id")))
     alone = F.col("whole").isNull() | F.col("doc_id").isNull()
