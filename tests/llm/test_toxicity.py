@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -20,9 +23,28 @@ def test_class_probabilities_sum_to_one():
     assert (copies.chance(words, np.full(8, 1 / 8)) == model.chance(words, np.full(8, 1 / 8))).all()
 
 
-def test_shared_counts_cover_all_words(spark, sf0001):
+def test_shared_counts_cover_every_word(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
-    assert t.shared_counts(docs).sum() == sum(len(r.text.split()) for r in docs.select("text").collect())
+    want = Counter(w for r in docs.select("text").collect() for w in t.clean(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")))
+    hashes = dict(zip(hash_words(list(want)).view(np.int64).tolist(), want.values()))
+    assert {r.word: r.n for r in t.shared_counts(docs).collect()} == hashes
+
+
+def test_comparison_equals_plain_sums(spark):
+    toxic, ordinary = ["a vile b vile c vile d vile e a b"], ["a b c a d a e a f a g b a", "c a b d"]
+    text, everything = "vile a unknown b vile", Counter(" ".join(toxic + ordinary + ["unknown rest"]).split())
+
+    def chance(texts: list[str], word: str) -> float:
+        contexts = Counter(w for _, w in {pair for x in texts for pair in zip(["<s>", *x.split()], x.split())})
+        shared = (everything[word] + 1 / len(everything)) / (sum(everything.values()) + 1)
+        held_back = sum(min(n, t.DISCOUNT) for n in contexts.values())
+        return (max(contexts[word] - t.DISCOUNT, 0) + (held_back + 1) * shared) / (sum(contexts.values()) + 1)
+
+    want = np.mean([np.log(chance(toxic, w) / chance(ordinary, w)) for w in text.split()])
+    docs = spark.createDataFrame([(x,) for x in toxic + ordinary + ["unknown rest"]], "text string")
+    classes = [t.count_class(*t.word_pairs(word_batch(pa.array(x)))) for x in (toxic, ordinary)]
+    model = t.compare_classes(*classes, t.shares_from(t.shared_counts(docs)))
+    assert np.sinh(model.compare(pa.array([text, None]))) / 1000 == pytest.approx([want, 0])
 
 
 def test_held_out_labels(spark):
