@@ -1,9 +1,11 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Each source gets a target number of words.  A document's expected copies are target over
-source size; the whole part is certain, the fraction is an inclusion probability.  Documents
-are ranked by random odds over inclusion odds, and the lowest ranks are taken until the
-source's remaining words are reached, so the mix has a fixed size instead of a random one.
+source size; the whole part is certain, the fraction is the source's share of documents taken once
+more.  That share is turned into inclusion odds per document, which fall with the root of its
+length, so a few long documents do not take the place of many short ones.  Documents are ranked
+by random odds over inclusion odds, and the lowest ranks are taken until the source's remaining
+words are reached, so the mix has a fixed size instead of a random one.
 The cut through the ranks is found from a histogram and one bucket of rows, never by
 sorting a source.
 """
@@ -41,6 +43,12 @@ def source_targets(sizes: DataFrame, source: str = "source", size: str = "source
             .drop("_weight", "_bound", "_level"))
 
 
+def inclusion(part: Column, usual: Column, size: Column) -> Column:
+    """Probability of taking a document once more: ``part`` for one of the ``usual`` size, with odds that fall with the root of the size."""
+    odds = part * F.sqrt(usual)
+    return odds / (odds + (1 - part) * F.sqrt(size))
+
+
 def pareto_rank(doc_id: Column, fraction: Column, seed: int) -> Column:
     """Random odds over inclusion odds, mapped to (0, 1); the random number follows from seed and id."""
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11).cast("double") + 0.5) / float(1 << 53)
@@ -51,12 +59,12 @@ def mix_sources(docs: DataFrame, size: Column, seed: int = 17) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies`` (how often the mix takes the row) to documents.
 
     ``docs`` needs ``doc_id`` and ``source``; columns named like the added ones are replaced.
-    Reruns give equal copies.  Repeated rows of one id share their rank and are taken or left
-    together; a NULL id ranks like any other; documents of size 0 and empty tables give 0 copies.
+    Reruns give equal copies.  Repeated rows of one id and size share their rank and are taken or
+    left together; a NULL id ranks like any other; documents of size 0 and empty tables give 0 copies.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select("doc_id", F.col("source").alias("_source"), size.cast("long").alias("_size")).checkpoint()
-    sources = (source_targets(rows.groupBy("_source").agg(F.sum("_size").alias("source_size")), "_source")
+    sources = (source_targets(rows.groupBy("_source").agg(F.sum("_size").alias("source_size"), F.avg(F.when(F.col("_size") > 0, F.col("_size"))).alias("_usual")), "_source")
                .withColumn("_each", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
                .withColumn("_whole", F.floor("_each"))
                .withColumn("_part", F.col("_each") - F.col("_whole"))
@@ -66,7 +74,7 @@ def mix_sources(docs: DataFrame, size: Column, seed: int = 17) -> DataFrame:
         right = right.withColumnRenamed("_source", "_key")
         return left.join(right, F.col("_source").eqNullSafe(F.col("_key")), how).drop("_key")
 
-    rank = pareto_rank(F.col("doc_id"), F.col("_part"), seed)
+    rank = pareto_rank(F.col("doc_id"), inclusion(F.col("_part"), F.col("_usual"), F.col("_size")), seed)
     ranked = (by_source(rows, sources)
               .where("_part > 0 AND _size > 0")
               .select("_source", "doc_id", "_size", rank.alias("_rank"), (F.col("_part") * F.col("source_size")).alias("_wanted"))
@@ -85,11 +93,11 @@ def mix_sources(docs: DataFrame, size: Column, seed: int = 17) -> DataFrame:
             .agg(F.max(F.when(F.col("_upto") - F.col("_size") / 2 <= F.col("_wanted"), place)).alias("_last"),
                  F.min("_border._bucket").alias("_bucket")))
     plan = (by_source(sources, cuts, "left")
-            .select(F.col("_source").alias("_of"), F.struct("source_size", "target", "_whole", "_part", "_last", "_bucket").alias("_plan"))
+            .select(F.col("_source").alias("_of"), F.struct("source_size", "target", "_whole", "_part", "_usual", "_last", "_bucket").alias("_plan"))
             .checkpoint())
 
     mixed = docs.withColumn("size", size.cast("long")).join(plan, F.col("source").eqNullSafe(F.col("_of")))
-    rank = pareto_rank(F.col("doc_id"), F.col("_plan._part"), seed)
+    rank = pareto_rank(F.col("doc_id"), inclusion(F.col("_plan._part"), F.col("_plan._usual"), F.col("size")), seed)
     before_border = F.floor(rank * RANK_BUCKETS) < F.col("_plan._bucket")
     before_cut = F.struct(rank.alias("_rank"), F.col("doc_id"), F.col("size").alias("_size")) <= F.col("_plan._last")
     taken = (F.col("_plan._part") > 0) & (before_border | F.coalesce(before_cut, F.lit(False)))

@@ -48,6 +48,21 @@ def test_mix_keeps_targets_bounds_and_reruns(spark):
     assert repeat_copies(mixed).count() == mixed.agg(F.sum("copies")).first()[0]
 
 
+def test_taken_documents_equal_sorting_all_of_them(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, "b").otherwise("a").alias("source"),
+                                    (1 + F.pmod(F.xxhash64("id"), F.lit(50)) * F.pmod(F.hash("id"), F.lit(9))).alias("n"))
+    random = ((F.shiftrightunsigned(F.xxhash64(F.lit(17), "doc_id"), 11).cast("double") + 0.5) / 2.0 ** 53).alias("u")
+    got = mix_sources(docs, F.col("n")).select("doc_id", "source", "size", "source_size", "target", "copies", random).toPandas()
+    for _, rows in got.groupby("source"):
+        each = rows.target.iloc[0] / rows.source_size.iloc[0]
+        whole, part = int(each), each - int(each)
+        odds = part / (1 - part) * (rows["size"].mean() / rows["size"]) ** 0.5
+        rows = rows.assign(rank=rows.u / (1 - rows.u) / odds).sort_values("rank")
+        once_more = rows["size"].cumsum() - rows["size"] / 2 <= part * rows.source_size
+        assert 0 < once_more.sum() < len(rows) and (rows.copies == whole + once_more).all()
+        assert rows["size"][once_more].mean() < rows["size"].mean()
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (1, None, 0), (None, "a", 5), (2, "a", 5), (2, "a", 5), (3, "b", 1)], "doc_id long, source string, n long")
     assert mix_sources(docs, F.col("n")).count() == 6
