@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoframe.llm.labelled import fold, labelled_sample
-from echoframe.llm.text import read_documents, text_slices, word_batch
+from echoframe.llm.text import bound_batches, read_documents, text_slices, word_batch
 
 FEATURES = 1 << 15
 #: Labelled documents used for training at most.
@@ -154,6 +154,7 @@ def identify(docs: DataFrame, model: LanguageModel, to: str = "language") -> Dat
     NULL texts and texts without a letter get ``und`` with score 1, as do all if the model knows no language.
     Every row is judged by its text alone, so equal texts get equal results.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("struct<lang: string, score: double>")
@@ -189,6 +190,7 @@ def fit_language_model(docs: DataFrame, labels: DataFrame, most: int = MOST_LABE
 
     Ids with several languages are left out, other repeated rows all count.
     """
+    bound_batches(docs.sparkSession)
     rows = count_features(labelled_sample(docs, labels, "lang", most)).orderBy(F.xxhash64("doc_id"), "doc_id", "features", "shares").toArrow()
     features = [(np.frombuffer(f.as_buffer(), np.uint16), np.frombuffer(x.as_buffer(), np.float32)) for f, x in zip(rows["features"], rows["shares"])]
     return train(features, rows["label"].to_pylist())

@@ -30,7 +30,7 @@ from pyspark.sql.types import BooleanType
 from echoframe.llm.components import connected_components
 from echoframe.llm.marks import bit_marks, is_marked
 from echoframe.llm.shingles import PERMUTATIONS, ShingleSets, mix, shingle_sets, signatures, sliced_sets
-from echoframe.llm.text import read_documents, row_slices
+from echoframe.llm.text import bound_batches, read_documents, row_slices
 from echoframe.session import checkpoint_root, shuffle_partitions
 
 BAND = 4
@@ -278,6 +278,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     are linked with nothing.  Rows that share an id share a group; rows without an id stay alone.
     """
     checkpoint_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     signed = sign_documents(docs).checkpoint()
     known = signed.where("whole IS NOT NULL AND doc_id IS NOT NULL")
     classes = (known.groupBy("whole", "n_shingles").agg(F.min(F.struct("doc_id", "signature", "bands")).alias("first"))

@@ -22,6 +22,11 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def bound_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Let the session hand rows to Python in batches of about ``size`` bytes, so that memory does not follow the length of texts; a row stays whole."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once."""
     return F.transform(F.array(value), use)[0]
