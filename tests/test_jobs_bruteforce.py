@@ -57,6 +57,18 @@ def test_lowess_time_equals_naive_per_platform(spark, sf0001, tables):
         assert np.allclose(have, want, rtol=1e-6, atol=1e-9)
 
 
+def test_scatter_with_logarithms_equals_pandas(spark, sf0001, tables):
+    got = series.scatter_log_axes(spark, sf0001).toPandas().set_index(["platform", "timestamp"]).sort_index()
+    cur = _current(tables("pings")).dropna(subset=["ts"])
+    cur = cur[~(((cur.nasc0 - cur.nasc0.mean()) / cur.nasc0.std(ddof=0)).abs() > 3)]
+    cur = cur[(cur.nasc0 <= 10000) & (cur.depth >= 5)].sort_values(["ts", "ping_id"])
+    cur = cur.assign(y=np.log(cur.nasc0.where(cur.nasc0 > 0)), x=np.log(cur.depth), timestamp=cur.ts.dt.floor("10min"))
+    want = cur.groupby(["platform", "timestamp"]).agg(x=("x", "first"), y=("y", "mean")).dropna().sort_index()
+    assert len(want) > 20 and list(got.index) == list(want.index)
+    assert np.allclose(got[["x", "y"]], want[["x", "y"]])
+    assert np.allclose(got.y_smooth, lowess_naive(want.x.values, want.y.values), rtol=1e-6, atol=1e-9)
+
+
 def test_manifest_equals_hashlib(spark, sf0001, tables):
     lines = tables("sonar_lines").sort_values(["file_name", "line_no"])
     want = {name: hashlib.sha256("".join(t + "\n" for t in part.line).encode("utf-8")).hexdigest()
