@@ -213,6 +213,16 @@ def test_lowess_matches_sequential_version(spark):
         assert np.allclose(mine, ref, rtol=1e-9, atol=1e-9)
 
 
+def test_lowess_wide_windows_match_sequential_version(spark):
+    """Windows over many blocks: most of their points come summed, also beside gaps and runs of equal x."""
+    rng = np.random.default_rng(7)
+    x = np.concatenate([rng.uniform(0, 10, 2500), rng.normal(500, 1, 2000), np.full(300, 3.0), np.round(rng.exponential(9, 1200), 1)])
+    y = np.sin(x / 3) + rng.normal(0, 0.3, len(x)) + (rng.uniform(size=len(x)) < 0.02) * 50
+    df = spark.createDataFrame(pd.DataFrame({"g": "a", "id": np.arange(len(x)), "x": x, "y": y}))
+    got = lowess(df, ["g"], "x", "y", "id", frac=0.5, iterations=1, chunk_rows=16).toPandas().sort_values("id")
+    assert np.allclose(got.y_smooth, lowess_naive(x, y, frac=0.5, iterations=1), rtol=1e-9, atol=1e-9)
+
+
 def test_savgol_matches_least_squares_fits(spark):
     rng = np.random.default_rng(2)
     rows = []
