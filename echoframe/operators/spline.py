@@ -4,9 +4,9 @@ The trend is Σ c_j B_j(x) over uniform cubic B-splines with knots every
 ``knot_spacing`` units of x, fitted by least squares with a second-difference
 penalty λ·Σ (c_j − 2c_{j+1} + c_{j+2})² (Eilers & Marx 1996).  Each point
 touches four basis functions, so the normal equations BᵀB and Bᵀy are
-banded and accumulate as a distributed sum of per-point contributions; only
-the small banded system (one row per basis function) is solved per key in
-NumPy, and the coefficients are joined back to evaluate the trend.
+banded and follow from fourteen sums per knot interval; only the small
+banded system (one row per interval) is solved per key in NumPy, and the
+four coefficients of each interval are joined back to evaluate the trend.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from echoframe.session import checkpoint_root
+
 
 def _basis(u):
     """The four uniform cubic B-spline values at local coordinate u in [0, 1)."""
@@ -30,11 +32,11 @@ def _solver(key_names: list[str], penalty: float):
         m = int(pdf["_m"].iloc[0])
         band = np.zeros((4, m))  # band[d, i] = A[i, i + d]
         rhs = np.zeros(m)
-        for i, j, v, r in zip(pdf["_i"], pdf["_j"], pdf["_v"], pdf["_r"]):
-            if j == -1:
-                rhs[i] += r
-            elif j >= i:
-                band[j - i, i] += v
+        at = pdf["_k"].to_numpy(np.int64)
+        for p in range(4):
+            np.add.at(rhs, at + p, pdf[f"_r{p}"])
+            for q in range(p, 4):
+                np.add.at(band[q - p], at + p, pdf[f"_v{p}{q}"])
         d2 = np.zeros((3, m))  # λ·DᵀD for second differences, bands 0..2
         for k in range(m - 2):
             idx = [k, k + 1, k + 2]
@@ -58,7 +60,7 @@ def _solver(key_names: list[str], penalty: float):
         c = np.zeros(m)
         for i in range(m - 1, -1, -1):
             c[i] = (z[i] - sum(lo[d, i] * c[i + d] for d in range(1, 4) if i + d < m)) / lo[0, i]
-        out = pd.DataFrame({"_j": np.arange(m, dtype=np.int64), "_c": c})
+        out = pd.DataFrame({"_k": np.arange(m - 3, dtype=np.int64)} | {f"_c{p}": c[p:m - 3 + p] for p in range(4)})
         for k in key_names:
             out[k] = pdf[k].iloc[0]
         return out
@@ -69,34 +71,21 @@ def _solver(key_names: list[str], penalty: float):
 def spline_trend(df: DataFrame, keys: list[str], x_col: str, y_col: str, knot_spacing: float,
                  penalty: float = 1.0, out_col: str = "trend") -> DataFrame:
     """Add ``out_col``: the P-spline trend of y on x per key (NULL where x is NULL or the key has no y)."""
-    valid = df.where(F.col(x_col).isNotNull())
+    checkpoint_root(df.sparkSession)
+    kept = df.checkpoint(eager=True)
+    valid = kept.where(F.col(x_col).isNotNull())
     span = valid.groupBy(*keys).agg(F.min(x_col).alias("_x0"), F.max(x_col).alias("_x1"))
     span = span.withColumn("_m", (F.floor((F.col("_x1") - F.col("_x0")) / F.lit(knot_spacing)) + 4).cast("long"))
-    pts = valid.join(span, keys)
     s = (F.col(x_col) - F.col("_x0")) / F.lit(knot_spacing)
-    pts = pts.withColumns({"_k": F.floor(s).cast("long")}).withColumn("_u", s - F.col("_k"))
-    u = F.col("_u")
-    b = _basis(u)
-    pts = pts.withColumn("_b", F.array(*b))
-    fit_rows = pts.where(F.col(y_col).isNotNull())
-    pairs = fit_rows.select(
-        *keys, "_m", "_k", "_b", F.col(y_col).alias("_y"),
-        F.explode(F.array(*[F.struct(F.lit(p).alias("p"), F.lit(q).alias("q")) for p in range(4) for q in range(4)]
-                          + [F.struct(F.lit(p).alias("p"), F.lit(-1).alias("q")) for p in range(4)])).alias("_pq"))
-    p, q = F.col("_pq.p"), F.col("_pq.q")
-    entries = pairs.select(
-        *keys, "_m", (F.col("_k") + p).alias("_i"),
-        F.when(q >= 0, F.col("_k") + q).otherwise(F.lit(-1)).alias("_j"),
-        F.when(q >= 0, F.element_at("_b", p + 1) * F.element_at("_b", (q + 1).cast("int"))).otherwise(0.0).alias("_v"),
-        F.when(q < 0, F.element_at("_b", p + 1) * F.col("_y")).otherwise(0.0).alias("_r"))
-    system = entries.groupBy(*keys, "_m", "_i", "_j").agg(F.sum("_v").alias("_v"), F.sum("_r").alias("_r"))
+    pts = valid.join(span, keys).withColumn("_k", F.floor(s).cast("long")).withColumn("_u", s - F.col("_k"))
+    b = _basis(F.col("_u"))
+    system = pts.where(F.col(y_col).isNotNull()).groupBy(*keys, "_m", "_k").agg(
+        *[F.sum(b[p] * b[q]).alias(f"_v{p}{q}") for p in range(4) for q in range(p, 4)],
+        *[F.sum(b[p] * F.col(y_col)).alias(f"_r{p}") for p in range(4)])
     key_fields = [f for f in span.schema.fields if f.name in keys]
-    schema = T.StructType([T.StructField("_j", T.LongType()), T.StructField("_c", T.DoubleType())] + key_fields)
+    schema = T.StructType([T.StructField("_k", T.LongType())]
+                          + [T.StructField(f"_c{p}", T.DoubleType()) for p in range(4)] + key_fields)
     coef = system.groupBy(*keys).applyInPandas(_solver(keys, penalty), schema)
-    terms = pts.select(*[c for c in df.columns], "_k", "_b",
-                       F.posexplode(F.array_repeat(F.lit(0), 4)).alias("_p", "_z"))
-    terms = terms.withColumn("_j", F.col("_k") + F.col("_p")).join(coef, [*keys, "_j"], "left")
-    trend = terms.groupBy(*df.columns).agg(
-        F.sum(F.element_at("_b", (F.col("_p") + 1).cast("int")) * F.col("_c")).alias(out_col))
-    missing = df.where(F.col(x_col).isNull()).withColumn(out_col, F.lit(None).cast("double"))
-    return trend.unionByName(missing)
+    trend = pts.join(coef, [*keys, "_k"], "left").withColumn(out_col, sum(b[p] * F.col(f"_c{p}") for p in range(4)))
+    missing = kept.where(F.col(x_col).isNull()).withColumn(out_col, F.lit(None).cast("double"))
+    return trend.select(*df.columns, out_col).unionByName(missing)

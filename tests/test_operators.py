@@ -19,6 +19,7 @@ from echoframe.operators.ordered import rank_in_groups, rolling_window
 from echoframe.operators.quantiles import BRACKET_ACCURACY, describe, exact_quantiles
 from echoframe.operators.resample import BIN, bin_rows, fill_bins
 from echoframe.operators.smoothing import lowess, savgol_smooth
+from echoframe.operators.spline import spline_trend
 from echoframe.sources.tables import current_pings
 from tests.naive_impl import lowess_naive, savgol_naive
 
@@ -271,3 +272,11 @@ def test_savgol_random_gaps(spark, seed):
     w = min(11, int(valid.sum()) if valid.sum() % 2 else int(valid.sum()) - 1)
     mine = got.set_index("pos").loc[idx, "y_smooth"].values
     assert len(got) == n and np.allclose(mine, savgol_naive(filled, w, 2), atol=1e-9)
+
+
+def test_spline_trend_of_a_line_is_the_line_also_for_repeated_rows(spark):
+    rows = [("a", float(i), 2.0 * i + 1.0) for i in range(40)]
+    df = spark.createDataFrame(rows + rows[:5], "g string, x double, y double")
+    got = spline_trend(df, ["g"], "x", "y", knot_spacing=4.0).collect()
+    assert len(got) == 45
+    assert all(abs(r.trend - r.y) < 1e-6 for r in got)
