@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -139,6 +140,28 @@ def test_rolling_mean_fixture_with_peers(spark):
     assert got == {1: 1.0, 2: 1.5, 3: 2.5, 4: None, 5: None}
 
 
+def test_merged_rolling_aggregates_equal_the_whole_window_at_block_borders_and_gaps(spark):
+    rng = np.random.default_rng(3)
+    times = np.sort(rng.choice(np.concatenate([np.arange(60), np.arange(200, 230)]), 150))
+    values = [None if i % 7 == 0 else float(v) for i, v in enumerate(rng.integers(-50, 50, 150))]
+    df = spark.createDataFrame([("ab"[i % 2], i, dt.datetime.fromtimestamp(int(t), dt.timezone.utc), v)
+                                for i, (t, v) in enumerate(zip(times, values))], "platform string, id long, ts timestamp, v double")
+    out = rolling_window(df, ["platform"], "ts", 10_000_000, {k: (k, "v") for k in ("max", "min", "count", "sum")}, partitions=5).collect()
+    assert len(out) == 150
+    for r in out:
+        inside = [v for i, v in enumerate(values) if i % 2 == r.id % 2 and v is not None and times[r.id] - 10 < times[i] <= times[r.id]]
+        expected = (max(inside), min(inside), len(inside), sum(inside)) if inside else (None, None, 0, None)
+        assert (r["max"], r["min"], r["count"], r["sum"]) == expected
+
+
+def test_rolling_cost_does_not_grow_with_the_rows_per_window(spark):
+    df = spark.range(200_000).selectExpr("'p' AS platform", "id", "timestamp_micros(id * 1000) AS ts", "CAST(-id AS double) AS v")
+    start = time.monotonic()
+    out = rolling_window(df, ["platform"], "ts", 100_000_000, {"m": ("max", "v"), "n": ("count", "v")}, partitions=4)
+    wrong = out.where("m != -greatest(id - 99999, 0) OR n != least(id + 1, 100000)").count()
+    assert wrong == 0 and time.monotonic() - start < 60
+
+
 def test_asof_ties_use_smallest_id_and_inclusive_tolerance(spark):
     left = spark.createDataFrame([("p", 1, ts("2024-01-01 00:00:05")), ("p", 2, None)],
                                  "platform string, ping_id long, ts timestamp")
