@@ -130,6 +130,20 @@ def test_seven_minute_bins_are_anchored_and_gap_filled(spark):
     assert full[0].timestamp == ts("2024-01-01 00:07:00")
 
 
+def test_lowess_reads_its_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def note(x: float) -> float:
+        read.add(1)
+        return x
+
+    df = spark.range(40).select("id", F.udf(note, "double")(F.col("id").cast("double")).alias("x"))
+    df = df.withColumn("y", F.when(F.col("id") % 10 != 0, F.col("x") * 2))
+    out = {r.id: r.y_smooth for r in lowess(df, [], "x", "y", "id").collect()}
+    assert len(out) == 40 and out[10] is None and out[11] == pytest.approx(22.0)
+    assert read.value == 40
+
+
 def test_rolling_mean_fixture_with_peers(spark):
     rows = [("p", 1, ts("2024-01-01 00:00:00"), 1.0), ("p", 2, ts("2024-01-01 00:05:00"), 2.0),
             ("p", 3, ts("2024-01-01 00:10:00"), 3.0), ("p", 4, ts("2024-01-01 00:30:00"), None),
