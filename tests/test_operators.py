@@ -130,6 +130,20 @@ def test_seven_minute_bins_are_anchored_and_gap_filled(spark):
     assert full[0].timestamp == ts("2024-01-01 00:07:00")
 
 
+def test_percentiles_leave_values_of_large_groups_where_they_are(spark, capsys):
+    df = spark.range(1000).selectExpr("id % 2 AS g", "CAST(id AS double) AS v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = exact_quantiles(df, ["g"], "v", [("median", 0.5)], accuracy=100)
+        assert {r.g: r.median for r in found.collect()} == {0: 499.0, 1: 500.0}
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_lowess_reads_its_input_once(spark):
     read = spark.sparkContext.accumulator(0)
 
