@@ -44,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, with the number of tokens and whether decoding gives the text back."""
     vocabulary = bpe.share_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary, text="_decoded")
+    coded = bpe.round_trip_documents(docs, vocabulary, decoded="_decoded")
     return coded.withColumns({"n_tokens": F.size("token_ids").cast("long"),
                               "exact": F.col("_decoded") == F.coalesce("text", F.lit(""))}).drop("_decoded")
 

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoframe.llm.text import read_documents, text_slices
+from echoframe.llm.text import bound_batches, read_documents, text_slices
 
 # Pieces of a text that are encoded on their own: contractions, letters, numbers and signs with at most one leading space, white space.
 PIECES = regex.compile(
@@ -205,33 +205,62 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def encode_texts(bpe: BpeCodec, texts: pa.Array) -> pa.ListArray:
+    """Token ids of every text of a batch, worked on in slices."""
+    slices = [bpe.encode_batch(part.to_pylist()) for part in text_slices(texts, 1 << 20)]
+    lengths = np.concatenate([np.zeros(1, np.int64), *(np.diff(edges) for _, edges in slices)])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()),
+                                    pa.array(np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in slices)])))
+
+
+def decode_ids(bpe: BpeCodec, ids: pa.Array) -> pa.Array:
+    return pa.array((bpe.decode(v.values.to_numpy(zero_copy_only=False)) if v.is_valid else "" for v in ids), pa.string())
+
+
 def encode_documents(docs: DataFrame, vocabulary: Broadcast, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the column ``ids`` (array of int) with the token ids of every whole text; NULL and empty texts get an empty array."""
+    bound_batches(docs.sparkSession)
 
     @F.arrow_udf("array<int>")
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = codec(vocabulary.value)
         for batch in texts:
-            slices = [bpe.encode_batch(part.to_pylist()) for part in text_slices(batch, 1 << 20)]
-            lengths = np.concatenate([np.zeros(1, np.int64), *(np.diff(edges) for _, edges in slices)])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()),
-                                           pa.array(np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in slices)])))
+            yield encode_texts(bpe, batch)
 
     return docs.withColumn(ids, encode(F.col(text)))
 
 
 def decode_documents(docs: DataFrame, vocabulary: Broadcast, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
     """Add the column ``text`` with the text that the ids stand for; bytes that are no UTF-8 become U+FFFD, NULL ids an empty text."""
+    bound_batches(docs.sparkSession)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = codec(vocabulary.value)
         for batch in batches:
-            yield pa.array([bpe.decode(v.values.to_numpy(zero_copy_only=False)) if v.is_valid else "" for v in batch], pa.string())
+            yield decode_ids(bpe, batch)
 
     return docs.withColumn(text, decode(F.col(ids)))
 
 
+def round_trip_documents(docs: DataFrame, vocabulary: Broadcast, text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+    """Add the columns of :func:`encode_documents` and :func:`decode_documents` in one pass.
+
+    A task then needs one Python worker with one copy of the vocabulary instead of two.
+    """
+    bound_batches(docs.sparkSession)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def encode_and_decode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = codec(vocabulary.value)
+        for batch in texts:
+            found = encode_texts(bpe, batch)
+            yield pa.StructArray.from_arrays([found, decode_ids(bpe, found)], ["ids", "decoded"])
+
+    both = docs.withColumn("_round_trip", encode_and_decode(F.col(text)))
+    return both.withColumns({ids: F.col("_round_trip.ids"), decoded: F.col("_round_trip.decoded")}).drop("_round_trip")
+
+
 def tokenize_documents(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode and decode every document and return digests that show what was stored.
 
@@ -242,7 +271,7 @@ def tokenize_documents(spark: SparkSession, tables_dir: str, vocabulary_path: st
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     vocabulary = share_vocabulary(spark, path)
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
-    coded = decode_documents(encode_documents(docs, vocabulary), vocabulary)
+    coded = round_trip_documents(docs, vocabulary)
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -59,3 +59,13 @@ def test_documents_with_odd_rows(spark):
 def test_bytes_that_are_no_text_decode_to_replacement():
     ids = np.array([CODEC.ids[b"\xc3"]], dtype="<i4")
     assert CODEC.decode(ids) == LIBRARY.decode(ids.tolist())
+
+
+def test_round_trip_equals_both_steps_with_one_python_stage(spark):
+    rows = [(i, t) for i, t in enumerate([*TEXTS, None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    shared = bpe.share_vocabulary(spark, PATH)
+    once = bpe.round_trip_documents(docs, shared)
+    assert once.columns == ["doc_id", "text", "token_ids", "decoded"]
+    assert once._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(once.collect()) == sorted(bpe.decode_documents(bpe.encode_documents(docs, shared), shared).collect())
