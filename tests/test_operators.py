@@ -16,7 +16,7 @@ from echoframe.functions.projection import add_sweref, add_wgs84
 from echoframe.operators.asof import asof_join, fill_by_position, interpolate_join
 from echoframe.operators.boxplot import box_stats, equal_width_bins, quantile_bins
 from echoframe.operators.filters import date_range, drop_outliers, iqr_outlier
-from echoframe.operators.ordered import rank_in_groups, rolling_window
+from echoframe.operators.ordered import SEG, rank_in_groups, rolling_window, with_segments
 from echoframe.operators.quantiles import BRACKET_ACCURACY, describe, exact_quantiles
 from echoframe.operators.resample import BIN, bin_rows, fill_bins
 from echoframe.operators.smoothing import lowess, savgol_smooth
@@ -217,6 +217,32 @@ def test_interpolation_edges(spark):
     assert got == {0: 1.0, 1: 1.0, 2: 1.5, 3: 3.0, 4: 3.0}
 
 
+def test_interpolation_computes_its_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [("p", i, ts(f"2024-01-01 00:00:0{i}") if i else None) for i in range(5)]
+    left = spark.createDataFrame(rows, "platform string, id long, timestamp timestamp")
+    right = spark.createDataFrame([("p", ts("2024-01-01 00:00:01"), 1.0)], "platform string, timestamp timestamp, v double")
+    out = interpolate_join(left.mapInArrow(count, left.schema), right, ["platform"], "timestamp", "timestamp", "id", ["v"])
+    assert {r.id: r.v for r in out.collect()} == {0: None, 1: 1.0, 2: 1.0, 3: 1.0, 4: 1.0}
+    assert computed.value == len(rows)
+
+
+def test_segments_are_even_and_ordered_without_moving_rows(spark):
+    rows = spark.range(0, 5000, 1, 3).select(F.when(F.col("id") % 10 > 0, "hot").alias("k"), (F.col("id") * 7919 % 5000).alias("o"))
+    tagged = with_segments(rows, ["k"], ["o"], 16)
+    assert tagged.rdd.getNumPartitions() == 3
+    found = sorted(((r.k or "", r.o, r[SEG]) for r in tagged.collect()))
+    numbers = [segment for _, _, segment in found]
+    assert len(found) == 5000 and numbers == sorted(numbers) and len(set(numbers)) == 16
+    assert max(numbers.count(n) for n in set(numbers)) < 2.5 * 5000 / 16
+
+
 def test_fill_by_position_limits_each_gap(spark):
     vals = [None, 1.0] + [None] * 12 + [14.0, None, None]
     df = spark.createDataFrame([("p", i, float(i), v) for i, v in enumerate(vals)], "k string, id long, o double, v double")
