@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import math
 import os
@@ -99,3 +100,12 @@ def test_sketch_percentiles_within_rank_error(spark, sf0001, tables):
             assert len(ranks), (var, name)
             target = p * (n - 1)
             assert np.min(np.abs(ranks - target)) <= 0.001 * n + 1
+
+
+def test_smoothing_reads_a_stored_series(spark, tmp_path):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, "p", start + dt.timedelta(minutes=5 * i), start, float(i % 7)) for i in range(40) if i % 9]
+    spark.createDataFrame(rows, "ping_id long, platform string, ts timestamp, loaded_at timestamp, depth double").write.parquet(f"{tmp_path}/pings.parquet")
+    smoothed = series.savgol_smooth_job(spark, str(tmp_path))
+    assert "Window" not in smoothed._jdf.queryExecution().optimizedPlan().toString()
+    assert smoothed.count() == 39 and smoothed.where("y IS NULL").count() == 4

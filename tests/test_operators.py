@@ -207,6 +207,12 @@ def test_asof_ties_use_smallest_id_and_inclusive_tolerance(spark):
     assert run("nearest", 4_999_999) == {1: (None, None), 2: (None, None)}
 
 
+def test_asof_ties_spread_over_segments_use_the_smallest_id(spark):
+    left = spark.createDataFrame([("p", 1, ts("2024-01-01 00:00:02"))], "platform string, id long, ts timestamp")
+    right = spark.range(200).select(F.lit("p").alias("platform"), F.col("id").alias("fix_id"), F.lit(ts("2024-01-01 00:00:01")).alias("ts"))
+    assert asof_join(left, right, ["platform"], "ts", "ts", "id", "fix_id", []).first()["fix_id"] == 0
+
+
 def test_interpolation_edges(spark):
     left = spark.createDataFrame([("p", i, ts(f"2024-01-01 00:00:0{s}")) for i, s in enumerate([0, 1, 2, 5, 9])],
                                  "platform string, id long, timestamp timestamp")
