@@ -26,7 +26,7 @@ FEATURES = 1 << 15
 #: Labelled documents used for training at most.
 MOST_LABELLED = 8_000
 #: Bytes of text whose n-grams are counted at once; bounds the memory of a task.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 17
 UNDETERMINED = "und"
 FACTORS = np.array([[0x9E3779B1, 0, 0], [0x85EBCA77, 0xC2B2AE3D, 0], [0x27D4EB2F, 0x165667B1, 0x9E3779B1]], np.uint64)
 

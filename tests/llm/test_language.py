@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from echoframe.llm import language as lang
+from echoframe.llm.text import text_slices
 
 
 def test_held_out_accuracy_and_calibration(spark, sf001):
@@ -39,3 +42,15 @@ def test_odd_rows(spark):
     assert lang.identify(docs.limit(0), model).count() == 0
     nothing = lang.fit_language_model(docs, docs.select("doc_id", F.lit(None).cast("string").alias("lang")))
     assert {r.language.lang for r in lang.identify(docs, nothing).collect()} == {"und"}
+
+
+def test_features_of_long_batches_take_little_memory():
+    # Words made up for the test.
+    texts = pa.array([" ".join(f"ord{i * 37 + k}" for k in range(500)) for i in range(300)])
+    tracemalloc.start()
+    try:
+        for part in text_slices(texts, lang.TOGETHER):
+            lang.document_features(part)
+        assert tracemalloc.get_traced_memory()[1] < 32 << 20
+    finally:
+        tracemalloc.stop()

@@ -363,3 +363,9 @@ def test_spline_trend_of_a_line_is_the_line_also_for_repeated_rows(spark):
     got = spline_trend(df, ["g"], "x", "y", knot_spacing=4.0).collect()
     assert len(got) == 45
     assert all(abs(r.trend - r.y) < 1e-6 for r in got)
+
+
+def test_percentiles_merge_few_sketches_of_many_parts(spark):
+    found = exact_quantiles(spark.range(0, 1001, 1, 200), [], "id", [("median", 0.5)])
+    assert f"Repartition {2 * spark.sparkContext.defaultParallelism}, false" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.first()["median"] == 500.0
