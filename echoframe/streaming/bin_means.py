@@ -33,8 +33,8 @@ def stream_bins(spark: SparkSession, landing: str, ping_schema, state: str, bins
     ``loaded_at`` per ping_id, bucket-partitioned), and the noted days are
     recomputed from that state and written over the bin table's day partitions
     (dynamic partition overwrite).  A batch repeated after a failure finds its
-    days again, so replays and restarts neither lose nor double-count rows.  A
-    day that lost its last ping keeps a mark, which :func:`read_bins` leaves out.
+    days again, so replays and restarts neither lose nor double-count rows.  Each
+    day is written once, in a few files, with a mark that :func:`read_bins` leaves out.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -50,10 +50,10 @@ def stream_bins(spark: SparkSession, landing: str, ping_schema, state: str, bins
         upsert_into(spark, state, batch)
         current = spark.read.parquet(state).drop("_bucket")
         touched = current.withColumn("day", F.to_date("ts")).join(days, "day", "left_semi").drop("day")
-        table = bin_table(touched).checkpoint(eager=True)
-        emptied = days.join(table.select("day"), "day", "left_anti").withColumn("n_pings", F.lit(0).cast("long"))
-        (table.unionByName(emptied, allowMissingColumns=True).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(bins))
+        # The mark has the day's partition replaced even if no ping is left.
+        marks = days.withColumn("n_pings", F.lit(0).cast("long"))
+        (bin_table(touched).unionByName(marks, allowMissingColumns=True).hint("rebalance", F.col("day"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(bins))
 
     run_available(read_files_stream(spark, landing, ping_schema, max_files_per_trigger), handle, checkpoint)
 

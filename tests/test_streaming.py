@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 
@@ -53,6 +54,18 @@ def test_bins_follow_a_ping_to_another_day_also_after_a_failure(spark, arrive, t
     assert bins() == [("a", dt.datetime(2024, 5, 2, 8, 0), 2, 25.0)]
 
 
+def test_bins_of_a_day_share_a_file_however_many_tasks_make_them(spark, arrive, tmp_path):
+    arrive(*[(1000 * day.day + i, f"p{i % 7}", day + dt.timedelta(minutes=5 * i), float(i)) for day in (FIRST_DAY, NEXT_DAY) for i in range(60)])
+    arrive(*[(100 + i, f"p{i % 7}", FIRST_DAY + dt.timedelta(minutes=5 * i), float(i)) for i in range(60)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        bin_means.stream_bins(spark, f"{tmp_path}/landing", arrive.schema, f"{tmp_path}/state", f"{tmp_path}/bins", f"{tmp_path}/checkpoint")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(glob.glob(f"{tmp_path}/bins/day=*/*.parquet")) == len(glob.glob(f"{tmp_path}/bins/day=*")) == 2
+    assert bin_means.read_bins(spark, f"{tmp_path}/bins").agg({"n_pings": "sum"}).first()[0] == 180
+
+
 def test_positions_follow_a_ping_to_another_platform(spark, arrive, sf0001, tmp_path):
     fixes = read_table(spark, sf0001, "fixes")
     fixes.limit(5).coalesce(1).write.parquet(f"{tmp_path}/fixes/arrival=1")
