@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoframe.functions.timebins import bin_start
-from echoframe.plans.storage import upsert_into
+from echoframe.plans.storage import compare_versions, upsert_into, with_bucket
 from echoframe.sources.tables import nan_to_null
 from echoframe.streaming.common import path_exists, read_files_stream, remember, run_available
 
@@ -27,32 +27,38 @@ def stream_bins(spark: SparkSession, landing: str, ping_schema, state: str, bins
                 checkpoint: str, max_files_per_trigger: int = 1) -> None:
     """Maintain the bin table from a stream of ping loads.
 
-    Per micro-batch, the UTC days that it touches are noted under the batch's
-    number: those of the new versions and of the versions they replace.  Then
-    the batch is upserted into the keyed state table of current pings (latest
-    ``loaded_at`` per ping_id, bucket-partitioned), and the noted days are
-    recomputed from that state and written over the bin table's day partitions
-    (dynamic partition overwrite).  A batch repeated after a failure finds its
-    days again, so replays and restarts neither lose nor double-count rows.  Each
-    day is written once, in a few files, with a mark that :func:`read_bins` leaves out.
+    Per micro-batch, one comparison with the keyed state table of current pings
+    (latest ``loaded_at`` per ping_id, bucket-partitioned) finds the buckets that
+    change and the UTC days that are touched: those of the new versions and of the
+    versions they replace.  Both are noted under the batch's number.  Then the
+    batch is upserted into the state, and the noted days are recomputed from it
+    and written over the bin table's day partitions (dynamic partition
+    overwrite).  A batch repeated after a failure finds its notes again, so
+    replays and restarts neither lose nor double-count rows.  Each day is written
+    once, in a few files, with a mark that :func:`read_bins` leaves out.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.checkpoint(eager=True)
 
-        def touched_days() -> DataFrame:
-            rows = batch.select("ts")
+        def find_touched() -> DataFrame:
+            rows = batch.select(F.to_date("ts").alias("day"), F.lit(None).cast("int").alias("_bucket"))
             if path_exists(spark, state):
-                rows = rows.unionByName(spark.read.parquet(state).join(batch.select("ping_id"), "ping_id", "left_semi").select("ts"))
-            return rows.where(F.col("ts").isNotNull()).select(F.to_date("ts").alias("day")).distinct()
+                old = spark.read.parquet(state).withColumn("day", F.to_date("ts"))
+                compared = compare_versions(old, with_bucket(batch), columns=("day",)).where("_in_batch")
+                # A row without an id leaves the day of an earlier one as it is.
+                rows = rows.unionByName(compared.select(F.when(F.col("ping_id").isNotNull(), F.col("day")).alias("day"),
+                                                        F.when(F.col("_changed"), F.col("_bucket")).alias("_bucket")))
+            return rows.distinct()
 
-        days = remember(spark, f"{checkpoint}/touched_days/{batch_id}", touched_days)
-        upsert_into(spark, state, batch)
+        touched = remember(spark, f"{checkpoint}/touched/{batch_id}", find_touched)
+        days = touched.where("day IS NOT NULL").select("day").distinct()
+        upsert_into(spark, state, batch, changed=touched.where("_bucket IS NOT NULL").select("_bucket").distinct())
         current = spark.read.parquet(state).drop("_bucket")
-        touched = current.withColumn("day", F.to_date("ts")).join(days, "day", "left_semi").drop("day")
+        pings = current.withColumn("day", F.to_date("ts")).join(days, "day", "left_semi").drop("day")
         # The mark has the day's partition replaced even if no ping is left.
         marks = days.withColumn("n_pings", F.lit(0).cast("long"))
-        (bin_table(touched).unionByName(marks, allowMissingColumns=True).hint("rebalance", F.col("day"))
+        (bin_table(pings).unionByName(marks, allowMissingColumns=True).hint("rebalance", F.col("day"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(bins))
 
     run_available(read_files_stream(spark, landing, ping_schema, max_files_per_trigger), handle, checkpoint)

@@ -7,6 +7,7 @@ import glob
 
 import pytest
 
+from echoframe.plans import storage
 from echoframe.schema import PING_COLUMNS
 from echoframe.sources.tables import read_table
 from echoframe.streaming import bin_means, positions
@@ -66,6 +67,25 @@ def test_bins_of_a_day_share_a_file_however_many_tasks_make_them(spark, arrive,
     assert bin_means.read_bins(spark, f"{tmp_path}/bins").agg({"n_pings": "sum"}).first()[0] == 180
 
 
+def test_bins_compare_each_batch_with_the_state_once(spark, arrive, tmp_path, monkeypatch):
+    calls, compare = [], storage.compare_versions
+    for module in (storage, bin_means):
+        monkeypatch.setattr(module, "compare_versions", lambda *args, **options: calls.append(args) or compare(*args, **options))
+
+    def run():
+        bin_means.stream_bins(spark, f"{tmp_path}/landing", arrive.schema, f"{tmp_path}/state", f"{tmp_path}/bins", f"{tmp_path}/checkpoint")
+        return sorted((r.timestamp.day, r.n_pings, r.depth_mean) for r in bin_means.read_bins(spark, f"{tmp_path}/bins").collect())
+
+    arrive((1, "a", FIRST_DAY, 10.0), (2, "a", FIRST_DAY, 20.0), (None, "a", FIRST_DAY, 60.0))
+    assert run() == [(1, 3, 30.0)] and not calls
+    # One moves to the next day, one loses its time, one comes twice and one has no id.
+    arrive((1, "a", NEXT_DAY, 30.0), (2, "a", None, 20.0), (3, "a", NEXT_DAY, None), (3, "a", NEXT_DAY, None), (None, "a", NEXT_DAY, 50.0))
+    assert run() == [(2, 3, 40.0)] and len(calls) == 1
+    # A ping without an id doesn't take the earlier one out of its bin.
+    arrive((None, "a", NEXT_DAY + dt.timedelta(days=1), 70.0))
+    assert run() == [(2, 3, 40.0), (3, 1, 70.0)] and len(calls) == 2
+
+
 def test_positions_follow_a_ping_to_another_platform(spark, arrive, sf0001, tmp_path):
     fixes = read_table(spark, sf0001, "fixes")
     fixes.limit(5).coalesce(1).write.parquet(f"{tmp_path}/fixes/arrival=1")
